@@ -11,14 +11,18 @@ USER_ID = "CASE WHEN regexp_full_match(userId, '[0-9]+') THEN TRY_CAST(userId AS
 TS_MS = "epoch_ms(ts)"
 TS_SECOND = "epoch_ms(ts - ts % 1000)"
 
-# First catalogue record per song id and per artist id, lowest src_file first.
+# First catalogue record per song id and per artist id, lowest src_file first; records of one file
+# that still tie are ordered by their values, NULL first.
 FIRST_SONGS = """first_songs AS (
     SELECT song_id, title, artist_id, year, duration FROM (
-        SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY src_file) AS rn FROM song_records
+        SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY src_file, title NULLS FIRST,
+            artist_id NULLS FIRST, year NULLS FIRST, duration NULLS FIRST) AS rn FROM song_records
     ) WHERE rn = 1)"""
 FIRST_ARTISTS = """first_artists AS (
     SELECT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM (
-        SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY src_file) AS rn FROM song_records
+        SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY src_file, artist_name NULLS FIRST,
+            artist_location NULLS FIRST, artist_latitude NULLS FIRST, artist_longitude NULLS FIRST) AS rn
+        FROM song_records
     ) WHERE rn = 1)"""
 
 # The first-match fact: distinct plays left-joined to the lowest matching song id.
