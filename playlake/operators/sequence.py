@@ -80,3 +80,27 @@ def hour_bucket(ts: str = "ts") -> Column:
 def position_block(pos: str = "itemInSession", size: int = 512) -> Column:
     """Blocks of ``size`` consecutive positions: a bucket that never decreases along the position."""
     return F.floor(F.col(pos) / F.lit(size))
+
+
+def with_running_max(
+    df: DataFrame,
+    key: list[str],
+    order: list[str],
+    bucket: Column,
+    value: str,
+    name: str,
+) -> DataFrame:
+    """Add ``name``: the running maximum of ``value`` over the key's rows up to and including this one.
+
+    Split like :func:`with_previous`: a running window within ``(key, bucket)`` plus the maximum of
+    all earlier buckets of the key, taken from the per-bucket summary.
+    """
+    b = df.withColumn("_bucket", bucket)
+    o = [F.col(c) for c in order]
+    upto = Window.partitionBy(*key, "_bucket").orderBy(*o).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    b = b.withColumn("_local", F.max(value).over(upto))
+    per_bucket = b.groupBy(*key, "_bucket").agg(F.max(value).alias("_bmax"))
+    earlier = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*key, "_bucket", F.max("_bmax").over(earlier).alias("_carry"))
+    joined = b.join(carry, on=[*key, "_bucket"], how="left")
+    return joined.select(*[F.col(c) for c in df.columns], F.greatest("_local", "_carry").alias(name))
