@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 
 class QualityGateError(RuntimeError):
-    """A required check failed; the guarded write was not made."""
+    """A required check failed; ``report`` holds the checks that were run."""
+
+    def __init__(self, message: str, report=None):
+        super().__init__(message)
+        self.report = report
 
 
 def null_counts(df: DataFrame, subset: Column, required: list[str]) -> DataFrame:
