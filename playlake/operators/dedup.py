@@ -19,9 +19,14 @@ def with_copies(df: DataFrame, columns: list[str] | None = None, name: str = "co
 
 
 def distinct_events(events: DataFrame, key: list[str] = EVENT_KEY) -> DataFrame:
-    """One row per event ``(sessionId, itemInSession)``; copies of one event agree outside ``src_file``.
+    """One row per event ``(sessionId, itemInSession)``, without ``src_file``.
 
-    ``src_file`` is dropped first so the kept row does not depend on which copy wins.
+    Copies of one event normally agree outside ``src_file``; should they not, the copy from the
+    lowest file wins, then the lowest by its values (NULL first), so the result is deterministic.
+    The pick is a grouped minimum, combined map-side before the shuffle.
     """
+    from playlake.operators.merge import first_per_key
+
     cols = [c for c in events.columns if c != "src_file"]
-    return events.select(*cols).dropDuplicates(key)
+    payload = [c for c in cols if c not in key]
+    return first_per_key(events, key, ["src_file", *payload], ["src_file", *cols]).select(*cols)

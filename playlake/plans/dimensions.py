@@ -93,11 +93,12 @@ def users_upsert_level(spark: SparkSession, tables_dir: str) -> DataFrame:
 USERS_UPSERT_LEVEL_SQL = f"""WITH plays AS (
     SELECT CAST({q.USER_ID} AS BIGINT) AS user_id, firstName, lastName, gender, level, ts, sessionId, itemInSession
     FROM play_log WHERE page = 'NextSong' AND {q.USER_ID} IS NOT NULL),
-firsts AS (SELECT user_id, arg_min(firstName, (ts, sessionId, itemInSession)) AS first_name,
-                  arg_min(lastName, (ts, sessionId, itemInSession)) AS last_name,
-                  arg_min(gender, (ts, sessionId, itemInSession)) AS gender,
-                  arg_max(level, (ts, sessionId, itemInSession)) AS level
-           FROM plays GROUP BY user_id)
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession,
+                  firstName NULLS FIRST, lastName NULLS FIRST, gender NULLS FIRST) AS first_rn,
+                  row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, sessionId DESC, itemInSession DESC,
+                  level DESC NULLS LAST) AS last_rn FROM plays),
+firsts AS (SELECT f.user_id, f.firstName AS first_name, f.lastName AS last_name, f.gender, l.level
+           FROM ranked f JOIN ranked l ON f.user_id = l.user_id AND l.last_rn = 1 WHERE f.first_rn = 1)
 SELECT coalesce(k.user_id, f.user_id) AS user_id,
        CASE WHEN k.user_id IS NOT NULL THEN k.first_name ELSE f.first_name END AS first_name,
        CASE WHEN k.user_id IS NOT NULL THEN k.last_name ELSE f.last_name END AS last_name,
@@ -115,13 +116,12 @@ def users_prefer_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("user_id", "first_name", "last_name", "gender", "level")
 
 
-USERS_PREFER_PAID_SQL = f"""SELECT user_id,
-       arg_max(firstName, (level = 'paid', ts, sessionId, itemInSession)) AS first_name,
-       arg_max(lastName, (level = 'paid', ts, sessionId, itemInSession)) AS last_name,
-       arg_max(gender, (level = 'paid', ts, sessionId, itemInSession)) AS gender,
-       arg_max(level, (level = 'paid', ts, sessionId, itemInSession)) AS level
-FROM (SELECT {q.USER_ID} AS user_id, * FROM play_log WHERE page = 'NextSong')
-WHERE user_id IS NOT NULL GROUP BY user_id"""
+USERS_PREFER_PAID_SQL = f"""SELECT user_id, firstName AS first_name, lastName AS last_name, gender, level FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY level = 'paid' DESC, ts DESC, sessionId DESC,
+        itemInSession DESC, firstName DESC NULLS LAST, lastName DESC NULLS LAST, gender DESC NULLS LAST,
+        level DESC NULLS LAST) AS rn
+    FROM (SELECT {q.USER_ID} AS user_id, * FROM play_log WHERE page = 'NextSong') WHERE user_id IS NOT NULL)
+WHERE rn = 1"""
 
 
 def time_per_play(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from playlake import specs
 from playlake.functions.parsing import digits_int, is_play
-from playlake.operators import filters, merge
+from playlake.operators import dedup, filters, merge
+from playlake.plans import sql_parts as q
 from playlake.session import scratch_dir
 from playlake.sinks.files import read_quoted_csv, write_quoted_csv
 from playlake.sources import staging, tables
@@ -243,9 +244,9 @@ def conformed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     key = ["sessionId", "itemInSession"]
     keyed = F.col("sessionId").isNotNull() & F.col("itemInSession").isNotNull()
 
-    log = tables.play_log(spark, tables_dir).where(keyed).drop("src_file").dropDuplicates(key)
+    log = dedup.distinct_events(tables.play_log(spark, tables_dir).where(keyed), key)
     staged, _ = staging.stage_log_lines(tables.log_lines(spark, tables_dir))
-    lines = staged.where(keyed).drop("src_file", "line_no").dropDuplicates(key)
+    lines = merge.first_per_key(staged.where(keyed), key, ["src_file", "line_no"])
     csv_raw = tables.event_csv_rows(spark, tables_dir).withColumn("_user", digits_int("userId"))
     typed = staging.cast_csv_events(csv_raw, carry=["_user"])
     last_csv = merge.last_per_key(typed.where(keyed), key, ["src_file", "row_no"])
@@ -261,8 +262,8 @@ CONFORMED_EVENTS_SQL = f"""WITH {STAGED_LINES},
 {TYPED_CSV},
 csv_user AS (SELECT src_file, row_no, CASE WHEN regexp_full_match(userId, '[0-9]+')
                     THEN TRY_CAST(userId AS INTEGER) END AS user_id FROM event_csv_rows),
-log AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sessionId, itemInSession ORDER BY src_file) rn
-        FROM play_log WHERE sessionId IS NOT NULL AND itemInSession IS NOT NULL) WHERE rn = 1),
+{q.EVENTS.replace("FROM play_log", "FROM play_log WHERE sessionId IS NOT NULL AND itemInSession IS NOT NULL")},
+log AS (SELECT * FROM events),
 lines AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sessionId, itemInSession ORDER BY src_file,
           line_no) rn FROM staged_lines WHERE sessionId IS NOT NULL AND itemInSession IS NOT NULL) WHERE rn = 1),
 csv AS (SELECT * FROM (SELECT t.*, u.user_id, row_number() OVER (PARTITION BY sessionId, itemInSession
