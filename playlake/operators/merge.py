@@ -33,12 +33,16 @@ def last_per_key(df: DataFrame, key: list[str], order: list[str], cols: list[str
 
 
 def insert_ignore(existing: DataFrame | None, batch: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """``INSERT ... ON CONFLICT DO NOTHING``: existing rows stay, then the first new row per new key."""
-    cols = [c for c in batch.columns]
+    """``INSERT ... ON CONFLICT DO NOTHING``: existing rows stay, then the first new row per new key.
+
+    The result has the existing table's columns (the batch's when there is no table yet).
+    """
+    firsts = first_per_key(
+        batch if existing is None else batch.join(existing.select(*key), on=key, how="left_anti"),
+        key, order, batch.columns)
     if existing is None:
-        return first_per_key(batch, key, order, cols)
-    fresh = batch.join(existing.select(*key), on=key, how="left_anti")
-    return existing.select(*cols).unionByName(first_per_key(fresh, key, order, cols))
+        return firsts
+    return existing.unionByName(firsts.select(*existing.columns))
 
 
 def upsert_last(existing: DataFrame | None, batch: DataFrame, key: list[str], order: list[str]) -> DataFrame:
