@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -44,14 +46,36 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
+# Smallest shuffle partition adaptive execution keeps when it coalesces before a directory-partitioned
+# write. Such a write costs per file, not per byte: a small table spread over thousands of partition
+# directories must still be written by many tasks. On large inputs the advisory size decides.
+PARTITIONED_WRITE_MIN_PARTITION = "4k"
+_MIN_PARTITION_KEY = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
+
+@contextmanager
+def many_file_write(spark: SparkSession):
+    """Let adaptive execution keep small partitions for the duration of one partitioned write."""
+    old = spark.conf.get(_MIN_PARTITION_KEY, None)
+    spark.conf.set(_MIN_PARTITION_KEY, PARTITIONED_WRITE_MIN_PARTITION)
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(_MIN_PARTITION_KEY)
+        else:
+            spark.conf.set(_MIN_PARTITION_KEY, old)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
     """Write a Parquet table, partitioned by directory when ``partition_by`` is given.
 
-    Rows are clustered by the partition columns with a ``rebalance`` hint so that each task writes
-    few files per directory, while adaptive execution splits a partition value that holds a large
-    share of the rows over several tasks instead of one.
+    Rows are clustered by the partition columns with a ``rebalance`` hint so that each directory
+    gets few files, while adaptive execution splits a partition value that holds a large share of
+    the rows over several tasks instead of one.
     """
     if partition_by:
-        df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+        with many_file_write(df.sparkSession):
+            df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
     else:
         df.write.mode(mode).parquet(path)

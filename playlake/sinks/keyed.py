@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.keys import hash_bucket
+from playlake.sinks.files import many_file_write
 
 BUCKET = "bucket"
 
@@ -25,7 +26,8 @@ def write_keyed(df: DataFrame, path: str, partition_key: list[str], clustering:
     """
     laid = df.withColumn(BUCKET, hash_bucket(partition_key, buckets))
     laid = laid.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *partition_key, *clustering)
-    laid.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    with many_file_write(df.sparkSession):
+        laid.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
