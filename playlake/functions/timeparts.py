@@ -1,4 +1,8 @@
-"""Epoch-millisecond event times to timestamps, text forms and calendar parts (session zone UTC)."""
+"""Epoch-millisecond event times to timestamps, text forms and calendar parts, all in UTC.
+
+Timestamps are instants. Every wall-clock part (hour, day, text form) is taken from the UTC wall
+clock of the instant, so results do not depend on the session's time zone.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +14,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def utc_wall(t) -> Column:
+    """The UTC wall-clock time of an instant, as a timestamp without time zone."""
+    return F.convert_timezone(None, F.lit("UTC"), _col(t))
+
+
 def ts_timestamp(ts="ts") -> Column:
     """Epoch ms to a timestamp with the milliseconds kept."""
     return F.timestamp_millis(_col(ts))
@@ -29,12 +38,12 @@ def epoch_seconds_text(ts="ts") -> Column:
 
 def start_text(ts="ts") -> Column:
     """Event time as ``yyyy-MM-dd HH:mm:ss`` (24-hour clock, fraction dropped)."""
-    return F.date_format(ts_timestamp(ts), "yyyy-MM-dd HH:mm:ss")
+    return F.date_format(utc_wall(ts_timestamp(ts)), "yyyy-MM-dd HH:mm:ss")
 
 
 def event_date(ts="ts") -> Column:
     """The UTC calendar date of an epoch-ms time."""
-    return F.to_date(ts_timestamp(ts))
+    return F.to_date(utc_wall(ts_timestamp(ts)))
 
 
 def hour_start(ts="ts") -> Column:
@@ -49,6 +58,7 @@ WEEKDAY_SUNDAY_0 = "sunday0"
 
 
 def weekday(t: Column, base: str) -> Column:
+    """Weekday of a UTC wall-clock timestamp in one of three numbering conventions."""
     if base == WEEKDAY_MONDAY_0:
         return F.weekday(t)
     if base == WEEKDAY_MONDAY_1:
@@ -59,8 +69,8 @@ def weekday(t: Column, base: str) -> Column:
 
 
 def calendar_parts(t, base: str = WEEKDAY_MONDAY_0) -> list[Column]:
-    """hour, day of month, ISO week, month, calendar year and weekday of a timestamp column."""
-    t = _col(t)
+    """hour, day of month, ISO week, month, calendar year and weekday of an instant, in UTC."""
+    t = utc_wall(t)
     return [
         F.hour(t).alias("hour"),
         F.dayofmonth(t).alias("day"),
@@ -69,3 +79,18 @@ def calendar_parts(t, base: str = WEEKDAY_MONDAY_0) -> list[Column]:
         F.year(t).alias("year"),
         weekday(t, base).alias("weekday"),
     ]
+
+
+def month_text_and_weekday_sunday0_text(t) -> list[Column]:
+    """Parts with month and weekday (Sunday = 0) as undecorated decimal text."""
+    w = utc_wall(t)
+    return [
+        F.hour(w).alias("hour"), F.dayofmonth(w).alias("day"), F.weekofyear(w).alias("week"),
+        F.month(w).cast("string").alias("month"), F.year(w).alias("year"),
+        (F.dayofweek(w) - 1).cast("string").alias("weekday"),
+    ]
+
+
+def utc_text(t, pattern: str) -> Column:
+    """An instant formatted on the UTC wall clock."""
+    return F.date_format(utc_wall(t), pattern)

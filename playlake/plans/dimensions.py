@@ -11,6 +11,7 @@ from playlake.functions.timeparts import (
     WEEKDAY_MONDAY_1,
     WEEKDAY_SUNDAY_0,
     calendar_parts,
+    month_text_and_weekday_sunday0_text,
     ts_second,
     ts_timestamp,
 )
@@ -155,12 +156,7 @@ FROM (SELECT *, {q.TS_MS} AS start_time FROM play_log WHERE page = 'NextSong')""
 def time_per_fact_row(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar parts per three-key fact row (fan-out and repeats kept); month and weekday as text."""
     fact = facts.songplays_left_three_key(spark, tables_dir)
-    t = F.col("start_time")
-    return fact.select(
-        "start_time", F.hour(t).alias("hour"), F.dayofmonth(t).alias("day"), F.weekofyear(t).alias("week"),
-        F.month(t).cast("string").alias("month"), F.year(t).alias("year"),
-        (F.dayofweek(t) - 1).cast("string").alias("weekday"),
-    )
+    return fact.select("start_time", *month_text_and_weekday_sunday0_text("start_time"))
 
 
 TIME_PER_FACT_ROW_SQL = f"""WITH {facts.THREE_KEY_FACT}

@@ -143,3 +143,19 @@ def test_gap_windows(spark):
                  for r in gap_windows(plays).collect())
     assert got == [(1, 2, dt.timedelta(minutes=30)), (1, 3, dt.timedelta(minutes=89)),
                    (2, 1, dt.timedelta(minutes=30))]
+
+
+def test_time_parts_ignore_session_time_zone(spark):
+    ts = int(dt.datetime(2024, 12, 31, 23, 30, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    df = spark.createDataFrame([(5, ts)], "s int, ts long").withColumn("t", ts_timestamp("ts"))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        row = df.select(start_text("ts").alias("s"), *calendar_parts("t", WEEKDAY_SUNDAY_0),
+                        play_id_md5("s", ts_second("ts")).alias("id")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert row["s"] == "2024-12-31 23:30:00"
+    assert (row["hour"], row["day"], row["month"], row["year"], row["weekday"]) == (23, 31, 12, 2024, 2)
+    utc = df.select(play_id_md5("s", ts_second("ts"))).first()[0]
+    assert row["id"] == utc
