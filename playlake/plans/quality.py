@@ -104,7 +104,8 @@ def play_log_validation(spark: SparkSession, tables_dir: str, out_dir: str | Non
     log = tables.play_log(spark, tables_dir)
     groups = dedup.with_copies(log, name="_n")
     rules = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in _row_rules()]), lambda x: x.isNotNull())
-    flagged = groups.withColumn("_rules", rules)
+    # Grouped once and kept for the three outputs below.
+    flagged = groups.withColumn("_rules", rules).persist()
 
     # Quarantine: every copy of a row failing a row rule, plus the extra copies as repeats.
     copies = F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int")))
@@ -123,7 +124,10 @@ def play_log_validation(spark: SparkSession, tables_dir: str, out_dir: str | Non
         F.sum(F.col("_n") - 1).alias("repeat_in_file"),
     )
     stacked = ", ".join(f"'{r}', CAST(coalesce(`{r}`, 0) AS BIGINT)" for r in RULES)
-    return counts.selectExpr(f"stack({len(RULES)}, {stacked}) AS (rule, failing_rows)")
+    counts.selectExpr(f"stack({len(RULES)}, {stacked}) AS (rule, failing_rows)").write.mode("overwrite").parquet(
+        f"{out}/report")
+    flagged.unpersist()
+    return spark.read.parquet(f"{out}/report")
 
 
 PLAY_LOG_VALIDATION_SQL = """WITH g AS (SELECT *, count(*) AS n FROM play_log GROUP BY ALL)

@@ -24,9 +24,10 @@ def stage_events_json_paths(spark: SparkSession, tables_dir: str, out_dir: str |
     read back.
     """
     out = out_dir or scratch_dir(spark, "stage_events")
-    staged, rejected = staging.stage_log_lines(tables.log_lines(spark, tables_dir))
+    staged, rejected, parsed_rows = staging.stage_log_lines_once(tables.log_lines(spark, tables_dir))
     staged.write.mode("overwrite").parquet(f"{out}/staging_events")
     rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    parsed_rows.unpersist()
     return spark.read.parquet(f"{out}/staging_events")
 
 

@@ -224,3 +224,29 @@ def test_stream_session_table_ignores_late_older_file(spark, scratch):
           "event_csv_rows")
     got = streaming.stream_session_table_upsert(spark, landing, out).collect()
     assert [(r["session_id"], r["song"]) for r in got] == [(1, "new")]
+
+
+def test_staged_songs_match_byte_cut_brute_force(spark, scratch):
+    import math
+
+    from playlake.plans import staging as staging_jobs
+
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    got = staging_jobs.stage_songs_truncated(spark, tables_dir, os.path.join(scratch, "staged")).collect()
+    src = spark.read.parquet(os.path.join(tables_dir, "song_records.parquet")).collect()
+
+    def cut(v):
+        return None if v is None else v.encode("utf-8")[:256].decode("utf-8", "ignore")
+
+    def whole(v):
+        return None if v is None else math.trunc(v)
+
+    def expect(r):
+        return (r["num_songs"], cut(r["artist_id"]), whole(r["artist_latitude"]), whole(r["artist_longitude"]),
+                cut(r["artist_location"]), cut(r["artist_name"]), cut(r["song_id"]), cut(r["title"]),
+                whole(r["duration"]), r["year"], cut(r["src_file"]))
+
+    def norm(r):
+        return tuple(int(x) if hasattr(x, "as_tuple") else x for x in r)
+
+    assert sorted(map(norm, got), key=str) == sorted(map(expect, src), key=str)
