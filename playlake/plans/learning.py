@@ -75,6 +75,19 @@ def churn_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("prediction").cast("int").alias("predicted"))
 
 
+def churn_holdout_auc(spark: SparkSession, tables_dir: str, folds: int = 3) -> float:
+    """Area under the ROC curve on listeners held out of training (one fold of ``folds``, by id hash)."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    feats = churn_features(spark, tables_dir).cache()
+    held = F.pmod(F.xxhash64("user_id"), F.lit(folds)) == 0
+    model = churn_model(feats.where(~held))
+    scored = model.transform(feats.where(held))
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
+    feats.unpersist()
+    return auc
+
+
 def _to_array(c: str):
     from pyspark.ml.functions import vector_to_array
 
@@ -98,16 +111,31 @@ def play_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def song_recommendations(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
-    """Top ``k`` catalogue songs per listener that the listener has not played, from implicit ALS."""
+    """Top ``k`` catalogue songs per listener that the listener has not played, from implicit ALS.
+
+    A listener who played ``n`` songs needs at most ``k + n`` ranked candidates for ``k`` unplayed
+    ones to remain. Listeners are grouped into tiers by ``n`` (powers of two) and each tier asks
+    for ``k + 2^tier`` candidates, so the candidates stay proportional to each listener's own
+    history instead of the most active listener's.
+    """
     counts, index = play_counts(spark, tables_dir)
     counts = counts.cache()
     als = ALS(rank=RANK, implicitPrefs=True, userCol="user_id", itemCol="item", ratingCol="plays", alpha=10.0,
               regParam=0.05, maxIter=10, seed=7, coldStartStrategy="drop", nonnegative=True)
     model = als.fit(counts)
-    # Asking for k more than the most songs any listener played guarantees k unplayed songs remain.
-    most = counts.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(k + int(most)).select("user_id", F.explode("recommendations").alias("r"))
-    recs = recs.select("user_id", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
+    per_user = counts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "tier", F.ceil(F.log2(F.col("n") + 1)).cast("int"))
+    # At most one value per power of two of the largest history: a small, bounded list.
+    tiers = sorted(r[0] for r in per_user.select("tier").distinct().collect())
+    recs = None
+    for t in tiers:
+        subset = per_user.where(F.col("tier") == F.lit(t)).select("user_id")
+        part = model.recommendForUserSubset(subset, k + 2 ** t)
+        recs = part if recs is None else recs.unionByName(part)
+    if recs is None:
+        return spark.createDataFrame([], "user_id int, rank int, song_id string, score double")
+    recs = recs.select("user_id", F.explode("recommendations").alias("r")).select(
+        "user_id", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
     unplayed = recs.join(counts.select("user_id", "item"), ["user_id", "item"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item"))
     top = unplayed.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

@@ -250,3 +250,8 @@ def test_staged_songs_match_byte_cut_brute_force(spark, scratch):
         return tuple(int(x) if hasattr(x, "as_tuple") else x for x in r)
 
     assert sorted(map(norm, got), key=str) == sorted(map(expect, src), key=str)
+
+
+def test_churn_model_beats_chance_on_held_out_listeners(spark):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    assert learning.churn_holdout_auc(spark, tables_dir) > 0.5
