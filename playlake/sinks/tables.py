@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 LOAD_ID = "load_id"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -34,7 +34,7 @@ def new_load_id() -> str:
 
 def committed_loads(spark: SparkSession, root: str) -> DataFrame | None:
     path = f"{root}/_loads"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return spark.read.parquet(path)
 
@@ -53,7 +53,7 @@ def commit_load(spark: SparkSession, root: str, load_id: str, files: DataFrame)
 def read_committed(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     """Rows of ``table`` from committed loads only."""
     loads = committed_loads(spark, root)
-    if loads is None or not _exists(spark, f"{root}/{table}"):
+    if loads is None or not path_exists(spark, f"{root}/{table}"):
         return None
     ids = loads.select(LOAD_ID).distinct()
     return spark.read.parquet(f"{root}/{table}").join(ids, LOAD_ID, "left_semi").drop(LOAD_ID)
@@ -65,7 +65,7 @@ def loaded_files(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def current_version(spark: SparkSession, base: str) -> int | None:
-    if not _exists(spark, base):
+    if not path_exists(spark, base):
         return None
     try:
         row = spark.read.parquet(base).agg(F.max("version").alias("v")).first()

@@ -255,3 +255,52 @@ def test_staged_songs_match_byte_cut_brute_force(spark, scratch):
 def test_churn_model_beats_chance_on_held_out_listeners(spark):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     assert learning.churn_holdout_auc(spark, tables_dir) > 0.5
+
+
+def test_incremental_log_load_commits_each_file_once(spark, sf001, scratch):
+    lines = spark.read.parquet(os.path.join(sf001, "log_lines.parquet"))
+    files = sorted(r[0] for r in lines.select("src_file").distinct().collect())
+    half = files[len(files) // 2]
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "load")
+    _land(spark, lines.where(F.col("src_file") < half), landing, "log_lines")
+    streaming.incremental_log_load(spark, landing, out, files_per_batch=1)
+    # A restart with nothing new changes nothing; then the rest arrives.
+    streaming.incremental_log_load(spark, landing, out, files_per_batch=1)
+    _land(spark, lines.where(F.col("src_file") >= half), landing, "log_lines")
+    got = streaming.incremental_log_load(spark, landing, out, files_per_batch=1)
+    want = duck(sf001).sql(streaming.INCREMENTAL_LOG_LOAD_SQL).fetchall()
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_stream_users_late_play_keeps_later_level(spark, scratch):
+    # Made-up plays for one new listener; the earlier play arrives last.
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "users")
+    tables_dir = os.path.join(scratch, "tables")
+    _write_table(os.path.join(tables_dir, "known_users.parquet"), [(1, "Kim", "Old", "F", "free")],
+                 specs.KNOWN_USERS_SCHEMA)
+    late = _event(5, 1, 2_000, user="9", level="paid", src="f2")
+    early = _event(5, 0, 1_000, user="9", level="free", src="f1")
+    known = _event(6, 0, 3_000, user="1", level="paid", src="f2")
+    log_schema = specs.PLAY_LOG_SCHEMA
+    _land(spark, spark.createDataFrame([late, known], log_schema), landing, "play_log")
+    streaming.stream_users_upsert_from(spark, tables_dir, landing, out)
+    _land(spark, spark.createDataFrame([early], log_schema), landing, "play_log")
+    got = {r["user_id"]: tuple(r) for r in streaming.stream_users_upsert_from(spark, tables_dir, landing,
+                                                                               out).collect()}
+    assert got[9][4] == "paid"
+    assert got[1] == (1, "Kim", "Old", "F", "paid")
+
+
+def test_stream_event_dedup_restart_counts_copies_once(spark, sf001, scratch):
+    log = spark.read.parquet(os.path.join(sf001, "play_log.parquet"))
+    files = sorted(r[0] for r in log.select("src_file").distinct().collect())
+    half = files[len(files) // 2]
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "dedup")
+    _land(spark, log.where(F.col("src_file") < half), landing, "play_log")
+    streaming.stream_event_dedup(spark, landing, out, files_per_batch=2)
+    _land(spark, log.where(F.col("src_file") >= half), landing, "play_log")
+    got = streaming.stream_event_dedup(spark, landing, out, files_per_batch=2)
+    want = duck(sf001).sql(streaming.STREAM_EVENT_DEDUP_SQL).fetchall()
+    norm = [tuple(x for x in r) for r in got.collect()]
+    assert len(norm) == len(want)
+    assert sorted((r[12], r[4], r[-2], r[-1]) for r in norm) == sorted((r[12], r[4], r[-2], r[-1]) for r in want)
