@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playlake.functions.parsing import is_play
 from playlake.operators.sequence import position_block, with_next
 from playlake.plans import reports
+from playlake.session import checkpointed
 
 DAMPING = 0.85
 TOLERANCE = 1e-12
@@ -39,12 +40,12 @@ def rank_nodes(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol
     if n == 0:
         return nodes.select(F.col("artist"), F.lit(0.0).alias("score"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    probs = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")).checkpoint(eager=True)
+    probs = checkpointed(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
     dangling = nodes.join(out_w.select(F.col("src").alias("artist")), "artist", "left_anti").select(
         "artist", F.lit(True).alias("dangling"))
-    base = nodes.join(dangling, "artist", "left").select("artist", F.coalesce("dangling", F.lit(False)).alias(
-        "dangling")).checkpoint(eager=True)
-    scores = base.select("artist", "dangling", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
+    base = checkpointed(nodes.join(dangling, "artist", "left").select(
+        "artist", F.coalesce("dangling", F.lit(False)).alias("dangling")))
+    scores = checkpointed(base.select("artist", "dangling", F.lit(1.0 / n).alias("score")))
     d_mass = scores.where("dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
     for i in range(max_iter):
         flow = probs.join(scores.select(F.col("artist").alias("src"), "score"), "src").groupBy(
@@ -53,7 +54,7 @@ def rank_nodes(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol
             "artist", "dangling",
             (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(d_mass / n)))
             .alias("score"))
-        new = new.checkpoint(eager=True) if (i + 1) % CHECKPOINT_EVERY == 0 else new.cache()
+        new = checkpointed(new) if (i + 1) % CHECKPOINT_EVERY == 0 else new.cache()
         stats = new.join(scores.select("artist", F.col("score").alias("old")), "artist").agg(
             F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"),
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)).alias("d")).first()

@@ -11,7 +11,7 @@ from playlake.functions.timeparts import event_date
 from playlake.operators import dedup, quality
 from playlake.plans import dimensions, facts
 from playlake.plans import sql_parts as q
-from playlake.session import scratch_dir
+from playlake.session import checkpointed, scratch_dir
 from playlake.sources import tables
 
 FACT_REQUIRED = ["ts", "userId", "level", "sessionId"]
@@ -30,7 +30,7 @@ def not_null_violations(spark: SparkSession, tables_dir: str, fact_dir: str | No
     it was. The report is returned either way (materialised once, so the gate and the caller see
     the same figures).
     """
-    report = not_null_report(spark, tables_dir).checkpoint(eager=True)
+    report = checkpointed(not_null_report(spark, tables_dir))
     failed = report.where(~F.col("passed")).limit(1).count() > 0
     if not failed:
         target = fact_dir or scratch_dir(spark, "songplays")

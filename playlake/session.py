@@ -80,3 +80,9 @@ def is_local_path(path: str) -> bool:
 def ensure_parent(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage (reliable, survives executor loss)."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
