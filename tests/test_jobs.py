@@ -1,4 +1,7 @@
-"""Jobs without a single SQL statement: checked against brute force, round trips, re-runs and restarts."""
+"""Jobs without a single SQL statement: checked against brute force, round trips, re-runs and restarts.
+
+Names, ids, titles and events written by these tests are made up for the tests.
+"""
 
 import datetime as dt
 import os

@@ -1,4 +1,7 @@
-"""Operators on small hand-built rows, odd values included."""
+"""Operators on small hand-built rows, odd values included.
+
+Names, ids, titles and events written by these tests are made up for the tests.
+"""
 
 import datetime as dt
 

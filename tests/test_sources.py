@@ -1,4 +1,7 @@
-"""Raw file readers on small files written by the tests."""
+"""Raw file readers on small files written by the tests.
+
+Names, ids, titles and events written by these tests are made up for the tests.
+"""
 
 import json
 import os
