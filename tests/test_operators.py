@@ -162,3 +162,33 @@ def test_time_parts_ignore_session_time_zone(spark):
     assert (row["hour"], row["day"], row["month"], row["year"], row["weekday"]) == (23, 31, 12, 2024, 2)
     utc = df.select(play_id_md5("s", ts_second("ts"))).first()[0]
     assert row["id"] == utc
+
+
+def _random_rows(seed, n=300):
+    import random
+
+    rng = random.Random(seed)
+    return [(rng.randrange(20), rng.randrange(1000), rng.choice(["a", "b", None]), i) for i in range(n)]
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_merges_do_not_depend_on_partitioning(spark, seed):
+    df = spark.createDataFrame(_random_rows(seed), "k int, o int, v string, i int")
+    for fn in (merge.first_per_key, merge.last_per_key):
+        one = sorted(map(tuple, fn(df.repartition(1), ["k"], ["o", "i"]).collect()), key=str)
+        many = sorted(map(tuple, fn(df.repartition(7, "v"), ["k"], ["o", "i"]).collect()), key=str)
+        assert one == many
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_two_upsert_batches_equal_one(spark, seed):
+    rows = _random_rows(seed)
+    first = spark.createDataFrame([r for r in rows if r[3] < 150], "k int, o int, v string, i int")
+    second = spark.createDataFrame([r for r in rows if r[3] >= 150], "k int, o int, v string, i int")
+    both = first.unionByName(second)
+    stepwise = merge.upsert_last(merge.upsert_last(None, first, ["k"], ["i"]), second, ["k"], ["i"])
+    at_once = merge.upsert_last(None, both, ["k"], ["i"])
+    assert sorted(map(tuple, stepwise.collect()), key=str) == sorted(map(tuple, at_once.collect()), key=str)
+    ignore_steps = merge.insert_ignore(merge.insert_ignore(None, first, ["k"], ["i"]), second, ["k"], ["i"])
+    ignore_once = merge.insert_ignore(None, both, ["k"], ["i"])
+    assert sorted(map(tuple, ignore_steps.collect()), key=str) == sorted(map(tuple, ignore_once.collect()), key=str)
