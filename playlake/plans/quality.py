@@ -98,7 +98,8 @@ def play_log_validation(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
     Whole-row repeats within a file are found by grouping on every column (combined map-side), so
     a row repeated very many times is counted, not gathered. Each group's first copy is judged by
-    the row rules; its further copies also fail ``repeat_in_file``.
+    the row rules; its further copies also fail ``repeat_in_file``. The quarantine table holds one
+    line per distinct failing row and rule with a ``copies`` count.
     """
     out = out_dir or scratch_dir(spark, "validation")
     log = tables.play_log(spark, tables_dir)
@@ -107,13 +108,12 @@ def play_log_validation(spark: SparkSession, tables_dir: str, out_dir: str | Non
     # Grouped once and kept for the three outputs below.
     flagged = groups.withColumn("_rules", rules).persist()
 
-    # Quarantine: every copy of a row failing a row rule, plus the extra copies as repeats.
-    copies = F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int")))
-    first_copy_rules = flagged.select(*log.columns, "_n", F.explode("_rules").alias("rule"))
-    row_failures = first_copy_rules.select(*log.columns, "rule", copies.alias("_c")).drop("_c")
+    # Quarantine: one line per distinct failing row and rule, with the number of input rows it
+    # stands for (all copies for a row rule, the copies after the first for repeat_in_file), so a
+    # row repeated very many times is stored once rather than expanded.
+    row_failures = flagged.select(*log.columns, F.explode("_rules").alias("rule"), F.col("_n").alias("copies"))
     repeats = flagged.where(F.col("_n") > 1).select(
-        *log.columns, F.lit("repeat_in_file").alias("rule"),
-        F.explode(F.array_repeat(F.lit(1), (F.col("_n") - 1).cast("int"))).alias("_c")).drop("_c")
+        *log.columns, F.lit("repeat_in_file").alias("rule"), (F.col("_n") - 1).alias("copies"))
     row_failures.unionByName(repeats).write.mode("overwrite").parquet(f"{out}/quarantine")
     # Passed on: one copy of each row that fails no row rule.
     flagged.where(F.size("_rules") == 0).select(*log.columns).write.mode("overwrite").parquet(f"{out}/clean")

@@ -307,3 +307,18 @@ def test_stream_event_dedup_restart_counts_copies_once(spark, sf001, scratch):
     norm = [tuple(x for x in r) for r in got.collect()]
     assert len(norm) == len(want)
     assert sorted((r[12], r[4], r[-2], r[-1]) for r in norm) == sorted((r[12], r[4], r[-2], r[-1]) for r in want)
+
+
+def test_validation_quarantine_counts_copies(spark, scratch):
+    from playlake.plans import quality as quality_jobs
+
+    # Made-up log: one play repeated three times in a file, one logged-in row without a listener id.
+    tables_dir = os.path.join(scratch, "in")
+    rows = [_event(1, 0, 10)] * 3 + [_event(1, 1, 20, user="")]
+    _write_table(os.path.join(tables_dir, "play_log.parquet"), rows, specs.PLAY_LOG_SCHEMA)
+    out = os.path.join(scratch, "validation")
+    report = {r["rule"]: r["failing_rows"] for r in quality_jobs.play_log_validation(spark, tables_dir, out).collect()}
+    assert report == {"user_id_unparsable": 1, "play_missing_song": 0, "page_near_play": 0, "repeat_in_file": 2}
+    q = {(r["rule"], r["copies"]) for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()}
+    assert q == {("repeat_in_file", 2), ("user_id_unparsable", 1)}
+    assert spark.read.parquet(os.path.join(out, "clean")).count() == 1
