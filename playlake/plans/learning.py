@@ -13,7 +13,6 @@ from playlake.functions.parsing import digits_int
 from playlake.functions.timeparts import event_date
 from playlake.operators import ids
 from playlake.plans import facts, reports
-from playlake.sources import tables
 
 CHURN_PAGE = "Cancellation Confirmed"
 # Pages whose use per session describes how a listener engages.

@@ -6,8 +6,6 @@ Names, ids, titles and events written by these tests are made up for the tests.
 import json
 import os
 
-from pyspark.sql import functions as F
-
 from playlake.sources import files
 
 
