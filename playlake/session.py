@@ -20,10 +20,17 @@ SESSION_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "playlake") -> SparkSession:
-    """Create (or reuse) a session configured for the jobs in this package."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "playlake",
+                  driver_memory: str | None = None) -> SparkSession:
+    """Create (or reuse) a session configured for the jobs in this package.
+
+    ``driver_memory`` matters in local mode, where the driver's heap is all executors' memory; it
+    takes effect only when this call starts the JVM.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     builder = builder.config("spark.ui.enabled", "false")
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in SESSION_CONF.items():
         builder = builder.config(key, value)
