@@ -321,3 +321,21 @@ def test_validation_quarantine_counts_copies(spark, scratch):
     q = {(r["rule"], r["copies"]) for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()}
     assert q == {("repeat_in_file", 2), ("user_id_unparsable", 1)}
     assert spark.read.parquet(os.path.join(out, "clean")).count() == 1
+
+
+def test_stream_windows_rebuilt_per_batch_match_whole_history(spark, sf001, scratch):
+    log = spark.read.parquet(os.path.join(sf001, "play_log.parquet"))
+    files = sorted(r[0] for r in log.select("src_file").distinct().collect())
+    cut = files[len(files) // 3], files[2 * len(files) // 3]
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "windows")
+    # Files arrive in date order (late rows inside them stay within the lateness bound), in three runs
+    # of several small batches, so windows are rebuilt across batch and run boundaries.
+    _land(spark, log.where(F.col("src_file") < cut[0]), landing, "play_log")
+    streaming.stream_session_windows(spark, landing, out, files_per_batch=1)
+    _land(spark, log.where((F.col("src_file") >= cut[0]) & (F.col("src_file") < cut[1])), landing, "play_log")
+    streaming.stream_session_windows(spark, landing, out, files_per_batch=1)
+    _land(spark, log.where(F.col("src_file") >= cut[1]), landing, "play_log")
+    got = streaming.stream_session_windows(spark, landing, out, files_per_batch=1)
+    want = duck(sf001).sql(streaming.STREAM_SESSION_WINDOWS_SQL).fetchall()
+    rows = sorted((r[0], r[1].replace(tzinfo=None), r[2].replace(tzinfo=None), r[3]) for r in got.collect())
+    assert rows == sorted(want)
