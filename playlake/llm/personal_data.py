@@ -171,5 +171,8 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     found = sanitise(documents(spark, tables_dir).select("doc_id", "text"))
     base = F.filter("spans", lambda s: s["kind"].isin(*KINDS))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number, KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

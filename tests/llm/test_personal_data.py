@@ -1,5 +1,6 @@
 """Personal data against a direct search. All addresses, numbers and texts are made up for the tests."""
 
+import hashlib
 import os
 import random
 import re
@@ -7,7 +8,7 @@ import re
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from playlake.llm.personal_data import base_spans, sanitise
+from playlake.llm.personal_data import base_spans, personal_data_report, sanitise
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -58,6 +59,19 @@ def test_documents_match_direct_search(spark):
         assert [tuple(s) for s in r.spans if s.kind in PLAIN] == direct(rows[r.doc_id])
 
 
+def test_report(spark):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    table = pq.read_table(f"{path}/documents.parquet")
+    rows = dict(zip(table.column("doc_id").to_pylist(), table.column("text").to_pylist()))
+    got = personal_data_report(spark, path).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        spans = direct(rows[r.doc_id])
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end, _ in spans)
+        assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and r.spans.startswith(listed)
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[0] == kind for s in spans) for kind in PLAIN]
+
+
 def test_disclosing_words(spark):
     rng = random.Random(9)
     filler = ["river", "stone", "cloud", "green", "table", "window", "paper", "garden"]
