@@ -62,6 +62,8 @@ def rank_nodes(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol
         scores, d_mass = new, stats["d"]
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"scores still change by {stats['delta']} after {max_iter} steps")
     return scores.select("artist", "score")
 
 

@@ -99,8 +99,8 @@ RANK = 16
 TOP_K = 10
 
 
-def play_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Implicit feedback: plays per (listener, catalogue song) over the first-match fact."""
+def play_counts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Implicit feedback: plays per (listener, catalogue song) over the first-match fact, and the songs' item numbers."""
     fact = facts.first_match_fact(spark, tables_dir).where(F.col("user_id").isNotNull() & F.col("song_id").isNotNull())
     counts = fact.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays"))
     # ALS needs integer item ids: a dense index per song, from a grouped ranking over distinct songs.

@@ -193,7 +193,7 @@ FROM rw JOIN dr USING (src_file) JOIN ev USING (src_file)"""
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log file date: rows, rows whose event day is earlier than the file's, and the largest lag in days."""
     log = tables.play_log(spark, tables_dir)
-    fdate = F.to_date(F.regexp_extract("src_file", r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    fdate = F.try_to_date(F.regexp_extract("src_file", r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
     lag = F.datediff(F.col("file_date"), F.col("event_date"))
     dated = log.select(fdate.alias("file_date"), event_date("ts").alias("event_date"))
     return dated.groupBy("file_date").agg(

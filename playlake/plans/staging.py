@@ -184,7 +184,7 @@ def stage_songs_truncated(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every input file with its rows, the rows that could be read and the plays among them."""
-    date = F.to_date(F.regexp_extract("src_file", r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    date = F.try_to_date(F.regexp_extract("src_file", r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
 
     logs = tables.play_log(spark, tables_dir).groupBy("src_file").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(is_play("page")).alias("plays")

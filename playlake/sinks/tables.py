@@ -16,7 +16,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 LOAD_ID = "load_id"
 
@@ -64,26 +63,63 @@ def loaded_files(spark: SparkSession, root: str) -> DataFrame | None:
     return None if loads is None else loads.select("src_file").distinct()
 
 
-def current_version(spark: SparkSession, base: str) -> int | None:
+def _versions(spark: SparkSession, base: str) -> list[int]:
+    """Numbers of all versions under ``base``, finished or not."""
     if not path_exists(spark, base):
-        return None
-    try:
-        row = spark.read.parquet(base).agg(F.max("version").alias("v")).first()
-    except AnalysisException:
-        return None
-    return None if row is None else row["v"]
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    names = [f.getPath().getName() for f in found]
+    return sorted(int(n.removeprefix("version=")) for n in names if n.startswith("version="))
+
+
+def current_version(spark: SparkSession, base: str) -> int | None:
+    """The highest version whose write was finished, which Spark records in a ``_SUCCESS`` file."""
+    done = [v for v in _versions(spark, base) if path_exists(spark, f"{base}/version={v}/_SUCCESS")]
+    return done[-1] if done else None
 
 
 def read_current(spark: SparkSession, base: str) -> DataFrame | None:
     v = current_version(spark, base)
-    if v is None:
-        return None
-    return spark.read.parquet(base).where(F.col("version") == F.lit(v)).drop("version")
+    return None if v is None else spark.read.parquet(f"{base}/version={v}")
 
 
 def write_next_version(df: DataFrame, base: str) -> int:
-    """Write ``df`` as the next version of the table at ``base`` and return its number."""
-    v = current_version(df.sparkSession, base)
-    nxt = 0 if v is None else v + 1
-    df.write.mode("overwrite").parquet(f"{base}/version={nxt}")
+    """Write ``df`` as the next version of the table at ``base`` and return its number.
+
+    A version that an earlier run left unfinished keeps its number and is never read.
+    """
+    nxt = max(_versions(df.sparkSession, base), default=-1) + 1
+    df.write.parquet(f"{base}/version={nxt}")
     return nxt
+
+
+def _bucket_writes(spark: SparkSession, target: str) -> dict[int, tuple[int, str]]:
+    """Per bucket the number and folder of its last committed write; a row per bucket reaches the driver."""
+    if not path_exists(spark, f"{target}/_commits"):
+        return {}
+    log = spark.read.schema("bucket int, number long, folder string").parquet(f"{target}/_commits")
+    last = log.groupBy("bucket").agg(F.max(F.struct("number", "folder")).alias("w")).collect()
+    return {r["bucket"]: (r["w"]["number"], r["w"]["folder"]) for r in last}
+
+
+def read_buckets(spark: SparkSession, target: str, buckets: list[int] | None = None) -> DataFrame | None:
+    """Committed rows of a table kept in buckets, or of some of its buckets; None if there are none."""
+    writes = _bucket_writes(spark, target)
+    folders = [f"{target}/{folder}/bucket={b}" for b, (_, folder) in sorted(writes.items()) if buckets is None or b in buckets]
+    return spark.read.option("basePath", target).parquet(*folders).drop("write") if folders else None
+
+
+def replace_buckets(df: DataFrame, target: str) -> None:
+    """Replace the buckets (column ``bucket``) that occur in ``df``, all or none of them.
+
+    Rows go to a folder of their own; one small commit file then makes them the buckets' content. A stop before
+    that leaves the table as it was, so rows that a merge has read are never lost.
+    """
+    spark = df.sparkSession
+    number = max((n for n, _ in _bucket_writes(spark, target).values()), default=-1) + 1
+    folder = f"write={uuid.uuid4().hex}"
+    df.write.partitionBy("bucket").parquet(f"{target}/{folder}")
+    rows = [(r["bucket"], number, folder) for r in df.select("bucket").distinct().collect()]
+    spark.createDataFrame(rows, "bucket int, number long, folder string").coalesce(1).write.mode("append").parquet(
+        f"{target}/_commits")
