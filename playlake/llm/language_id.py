@@ -92,12 +92,6 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> TextModel:
     return TextModel(languages, np.stack([total[x] for x in languages], axis=1) if languages else np.ones((1 << _BITS, 0)))
 
 
-def _posterior(logs: list[Column]) -> list[Column]:
-    top = F.greatest(*logs) if len(logs) > 1 else logs[0]
-    weights = [F.exp(x - top) for x in logs]
-    return [w / sum(weights[1:], weights[0]) for w in weights]
-
-
 def identify(rows: DataFrame, model: TextModel) -> DataFrame:
     """Language of each row of (key..., text, declared, suffix, host, domain): every column but the text,
     plus ``language`` and ``probability``.
@@ -108,18 +102,18 @@ def identify(rows: DataFrame, model: TextModel) -> DataFrame:
     """
     names = model.languages
     kept = [c for c in rows.columns if c != "text"]
-    schema = rows.select(*kept).schema.add("evidence", ArrayType(DoubleType()))
+    schema = rows.select(*kept).schema.add("evidence", ArrayType(DoubleType())).add("looks", ArrayType(DoubleType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             scores = model.score(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(scores.tolist(), pa.list_(pa.float64()))],
-                                             names=[*kept, "evidence"])
+            looks = np.exp(scores) * [UNKNOWN_PRIOR if n == UNKNOWN else 1.0 for n in names]
+            looks /= looks.sum(axis=1, keepdims=True)
+            own = [pa.array(x.tolist(), pa.list_(pa.float64())) for x in (scores, looks)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *own], names=[*kept, "evidence", "looks"])
 
     scored = checkpointed(rows.mapInArrow(run, schema))
     each = range(len(names))
-    looks = F.array(*_posterior([F.col("evidence")[i] + float(np.log(UNKNOWN_PRIOR if names[i] == UNKNOWN else 1.0)) for i in each]))
-    scored = scored.withColumn("looks", looks)
     counts = F.array(*(F.coalesce(F.sum(F.col("looks")[i]), F.lit(0.0)) for i in each))
     everywhere = F.array(*map(F.lit, scored.agg(counts).first()[0]))  # one number per language
     domains = scored.where("domain is not null").groupBy("domain").agg(counts.alias("domain_looks"))
@@ -144,10 +138,10 @@ def identify(rows: DataFrame, model: TextModel) -> DataFrame:
         base = F.lit(UNKNOWN_PRIOR if names[i] == UNKNOWN else 1.0 / max(1, len(names) - 1))
         prior = smoothed("host_looks", i, smoothed("domain_looks", i, smoothed("all_looks", i, base)))
         logs.append(F.col("evidence")[i] + F.log(prior) + told(declared, i, DECLARED_RELIABLE) + told(country, i, SUFFIX_RELIABLE))
-    best = F.array_max(F.array(*(F.struct(p.alias("p"), F.lit(-i).alias("i")) for i, p in enumerate(_posterior(logs)))))
-    out = joined.withColumn("_best", best)
-    return out.select(*kept, F.element_at(F.array(*map(F.lit, names)), 1 - F.col("_best.i")).alias("language"),
-                      F.col("_best.p").alias("probability"))
+    out = joined.select(*kept, F.array(*logs).alias("_logs"))
+    total = F.aggregate(F.transform("_logs", lambda x: F.exp(x - F.array_max("_logs"))), F.lit(0.0), lambda a, b: a + b)
+    place = F.array_position("_logs", F.array_max("_logs")).cast("int")
+    return out.select(*kept, F.element_at(F.array(*map(F.lit, names)), place).alias("language"), (1 / total).alias("probability"))
 
 
 def document_evidence(docs: DataFrame) -> DataFrame:
