@@ -10,12 +10,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from playlake.plans import dimensions, facts, graph, lake, learning, loads, quality, query_tables, reports, sketches
-from playlake.plans import staging
+from playlake.plans import dimensions, engagement, facts, graph, lake, learning, loads, model, quality, query_tables
+from playlake.plans import reports, sketches, staging
 from playlake.session import build_session
 from playlake.streaming import jobs as streaming
 
-MODULES = [facts, dimensions, staging, query_tables, quality, reports, loads, lake, sketches, graph, learning,
+MODULES = [facts, dimensions, engagement, model, staging, query_tables, quality, reports, loads, lake, sketches, graph, learning,
            streaming]
 
 

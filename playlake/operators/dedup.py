@@ -18,15 +18,12 @@ def with_copies(df: DataFrame, columns: list[str] | None = None, name: str = "co
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
 
 
-def distinct_events(events: DataFrame, key: list[str] = EVENT_KEY) -> DataFrame:
-    """One row per event ``(sessionId, itemInSession)``, without ``src_file``.
+def distinct_events(events: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per event ``(sessionId, itemInSession)`` with its key and the given columns.
 
     Copies of one event normally agree outside ``src_file``; should they not, the copy from the
-    lowest file wins, then the lowest by its values (NULL first), so the result is deterministic.
-    The pick is a grouped minimum, combined map-side before the shuffle.
+    lowest file wins, then the lowest by the given columns (NULL first), so the result is deterministic.
+    The pick is a grouped minimum, combined map-side before the shuffle; only these columns are read.
     """
-    from playlake.operators.merge import first_per_key
-
-    cols = [c for c in events.columns if c != "src_file"]
-    payload = [c for c in cols if c not in key]
-    return first_per_key(events, key, ["src_file", *payload], ["src_file", *cols]).select(*cols)
+    packed = F.min(F.struct("src_file", *columns)).alias("_first")
+    return events.groupBy(*EVENT_KEY).agg(packed).select(*EVENT_KEY, *[f"_first.{c}" for c in columns])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,3 +66,23 @@ def table_checks(df: DataFrame, table: str, key: list[str]) -> DataFrame:
         F.struct(*check_row(table, "key_not_null", F.col("nulls"), F.col("nulls") == 0)),
         F.struct(*check_row(table, "key_unique", F.col("dups"), F.col("dups") == 0)),
     )).alias("c")).select("c.*")
+
+
+def integrity_report(model: dict[str, DataFrame], fact: str, references: dict[str, str],
+                     checks: list[tuple[str, str, int]]) -> DataFrame:
+    """One row per check of a loaded model: (check_name, kind, expected, observed, passed).
+
+    ``references`` maps each id column of the fact to the table that must hold its values. ``checks`` are
+    (name, query, expected); a query names the model's tables in braces and gives one number.
+    """
+    spark = model[fact].sparkSession
+    found = []
+    for column, table in references.items():
+        orphans = model[fact].where(F.col(column).isNotNull()).join(model[table].select(column), column, "left_anti")
+        found.append((f"orphan_{column}", "orphan", 0, orphans.agg(F.count(F.lit(1)))))
+    found += [(name, "caller", expected, spark.sql(query, **model)) for name, query, expected in checks]
+    rows = [number.toDF("observed").select(
+        F.lit(name).alias("check_name"), F.lit(kind).alias("kind"), F.lit(expected).cast("long").alias("expected"),
+        F.col("observed").cast("long"), F.col("observed").eqNullSafe(expected).alias("passed"))
+        for name, kind, expected, number in found]
+    return reduce(DataFrame.unionByName, rows)

@@ -104,3 +104,16 @@ def with_running_max(
     carry = per_bucket.select(*key, "_bucket", F.max("_bmax").over(earlier).alias("_carry"))
     joined = b.join(carry, on=[*key, "_bucket"], how="left")
     return joined.select(*[F.col(c) for c in df.columns], F.greatest("_local", "_carry").alias(name))
+
+
+def with_running_sum(df: DataFrame, key: list[str], order: list[str], bucket: Column, value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the key's rows up to and including this one, split like
+    :func:`with_running_max`."""
+    b = df.withColumn("_bucket", bucket)
+    upto = Window.partitionBy(*key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    b = b.withColumn("_local", F.sum(value).over(upto))
+    earlier = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = b.groupBy(*key, "_bucket").agg(F.sum(value).alias("_bsum")).select(
+        *key, "_bucket", F.sum("_bsum").over(earlier).alias("_carry"))
+    joined = b.join(carry, on=[*key, "_bucket"], how="left")
+    return joined.select(*df.columns, (F.col("_local") + F.coalesce("_carry", F.lit(0))).alias(name))

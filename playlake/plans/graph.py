@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.parsing import is_play
+from playlake.functions.timeparts import event_date
 from playlake.operators.sequence import position_block, with_next
 from playlake.plans import reports
 from playlake.session import checkpointed
+from playlake.sources import tables
 
 DAMPING = 0.85
 TOLERANCE = 1e-12
@@ -16,58 +18,80 @@ MAX_ITERATIONS = 1000
 CHECKPOINT_EVERY = 10
 
 
-def artist_transitions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Nodes (every artist played) and weighted edges (moves from one play's artist to the next one's)."""
-    plays = reports.events(spark, tables_dir).where(is_play("page") & F.col("artist").isNotNull()).select(
-        "sessionId", "itemInSession", "artist")
-    nxt = with_next(plays, ["sessionId"], ["itemInSession"], position_block("itemInSession"), ["artist"])
+def moves(plays: DataFrame, graph: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Nodes (every artist played) and weighted edges (moves from one play's artist to the next one's) of the
+    graph that each value of the ``graph`` columns has."""
+    nxt = with_next(plays, [*graph, "sessionId"], ["itemInSession"], position_block("itemInSession"), ["artist"])
     edges = nxt.where(F.col("next_artist").isNotNull()).groupBy(
-        F.col("artist").alias("src"), F.col("next_artist").alias("dst")).agg(F.count(F.lit(1)).alias("w"))
-    nodes = plays.select("artist").distinct()
-    return nodes, edges
+        *graph, F.col("artist").alias("src"), F.col("next_artist").alias("dst")).agg(F.count(F.lit(1)).alias("w"))
+    return plays.select(*graph, "artist").distinct(), edges
+
+
+def artist_transitions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Nodes and edges of the whole log."""
+    plays = reports.events(spark, tables_dir, ["artist", "page"])
+    plays = plays.where(is_play("page") & F.col("artist").isNotNull())
+    return moves(plays.select("sessionId", "itemInSession", "artist"), [])
 
 
-def rank_nodes(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol: float = TOLERANCE,
-               max_iter: int = MAX_ITERATIONS) -> DataFrame:
+def rank_nodes(nodes: DataFrame, edges: DataFrame, graph: str | None = None, damping: float = DAMPING,
+               tol: float = TOLERANCE, max_iter: int = MAX_ITERATIONS) -> DataFrame:
     """Stationary scores of the damped walk; dangling nodes spread their score evenly. Scores sum to 1.
 
-    Each step joins the scores to the edges and sums per target node (a shuffle of one row per
-    edge); only two scalars per step (total change, dangling mass) go to the driver. Lineage is
+    With a ``graph`` column, each of its values has a graph of its own, and all advance together until the last
+    has settled. Each step joins the scores to the edges and sums per target node (a shuffle of one row per
+    edge); only two numbers per graph and step (total change, dangling mass) go to the driver. Lineage is
     cut with a reliable checkpoint every few steps.
     """
-    spark = nodes.sparkSession
-    n = nodes.count()
-    if n == 0:
-        return nodes.select(F.col("artist"), F.lit(0.0).alias("score"))
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    probs = checkpointed(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
-    dangling = nodes.join(out_w.select(F.col("src").alias("artist")), "artist", "left_anti").select(
-        "artist", F.lit(True).alias("dangling"))
-    base = checkpointed(nodes.join(dangling, "artist", "left").select(
-        "artist", F.coalesce("dangling", F.lit(False)).alias("dangling")))
-    scores = checkpointed(base.select("artist", "dangling", F.lit(1.0 / n).alias("score")))
-    d_mass = scores.where("dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
-    for i in range(max_iter):
-        flow = probs.join(scores.select(F.col("artist").alias("src"), "score"), "src").groupBy(
-            F.col("dst").alias("artist")).agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
-        new = base.join(flow, "artist", "left").select(
-            "artist", "dangling",
-            (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(d_mass / n)))
-            .alias("score"))
+    name = graph or "_graph"
+    if graph is None:
+        nodes, edges = nodes.withColumn(name, F.lit(0)), edges.withColumn(name, F.lit(0))
+    out_w = edges.groupBy(name, "src").agg(F.sum("w").alias("out_weight"))
+    probs = checkpointed(edges.join(out_w, [name, "src"]).select(
+        name, "src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
+    leaving = out_w.select(name, F.col("src").alias("artist"), F.lit(False).alias("dangling"))
+    sizes = nodes.groupBy(name).agg(F.count(F.lit(1)).alias("n"))
+    base = checkpointed(nodes.join(leaving, [name, "artist"], "left").join(sizes, name).select(
+        name, "artist", "n", F.coalesce("dangling", F.lit(True)).alias("dangling")))
+    scores = checkpointed(base.withColumn("score", 1 / F.col("n")))
+    lost = F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)).alias("lost")
+    stats = scores.groupBy(name).agg(lost).collect()
+    for i in range(max_iter if stats else 0):
+        spread = F.create_map(*(F.lit(x) for r in stats for x in (r[name], r["lost"])))[F.col(name)]
+        flow = probs.join(scores.select(name, F.col("artist").alias("src"), "score"), [name, "src"]).groupBy(
+            name, F.col("dst").alias("artist")).agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
+        new = base.join(flow, [name, "artist"], "left").select(
+            name, "artist", "n", "dangling",
+            ((1 - damping) / F.col("n") + damping * (F.coalesce("inflow", F.lit(0.0)) + spread / F.col("n"))).alias("score"))
         new = checkpointed(new) if (i + 1) % CHECKPOINT_EVERY == 0 else new.cache()
-        stats = new.join(scores.select("artist", F.col("score").alias("old")), "artist").agg(
-            F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"),
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)).alias("d")).first()
+        stats = new.join(scores.select(name, "artist", F.col("score").alias("old")), [name, "artist"]).groupBy(name).agg(
+            F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"), lost).collect()
         scores.unpersist()
-        scores, d_mass = new, stats["d"]
-        if stats["delta"] < tol:
+        scores = new
+        delta = max(r["delta"] for r in stats)
+        if delta < tol:
             break
     else:
-        raise RuntimeError(f"scores still change by {stats['delta']} after {max_iter} steps")
-    return scores.select("artist", "score")
+        if stats:
+            raise RuntimeError(f"scores still change by {delta} after {max_iter} steps")
+    return scores.select(*([graph] if graph else []), "artist", "score")
 
 
 def artist_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Artists ranked by the stationary random walk over within-session artist moves."""
     nodes, edges = artist_transitions(spark, tables_dir)
     return rank_nodes(nodes, edges)
+
+
+def artist_transition_rank_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same ranking for each calendar week (from Monday, UTC) on its own.
+
+    Copies of a play count once, by the lowest time, then the lowest artist, a missing one last.
+    """
+    copy = F.struct("ts", F.col("artist").isNull().alias("unknown"), "artist")
+    plays = (tables.play_log(spark, tables_dir).where(is_play("page"))
+             .groupBy("sessionId", "itemInSession").agg(F.min(copy).alias("_first"))
+             .select(F.trunc(event_date("_first.ts"), "week").alias("week_start"), "sessionId", "itemInSession",
+                     "_first.artist").where(F.col("artist").isNotNull()))
+    nodes, edges = moves(plays, ["week_start"])
+    return rank_nodes(nodes, edges, "week_start")

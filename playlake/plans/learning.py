@@ -27,8 +27,8 @@ def churn_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Only events before the listener's cancellation count, so the label does not leak into them.
     """
-    ev = reports.events(spark, tables_dir).withColumn("user_id", digits_int("userId")).where(
-        F.col("user_id").isNotNull())
+    ev = reports.events(spark, tables_dir, ["level", "page", "registration", "ts", "userId"])
+    ev = ev.withColumn("user_id", digits_int("userId")).where(F.col("user_id").isNotNull())
     cancel = ev.where(F.col("page") == F.lit(CHURN_PAGE)).groupBy("user_id").agg(F.min("ts").alias("_cancel_ts"))
     ev = ev.join(cancel, "user_id", "left").where(F.col("_cancel_ts").isNull() | (F.col("ts") < F.col("_cancel_ts")))
     page_counts = [F.count_if(F.col("page") == F.lit(p)).alias(f"_n{i}") for i, p in enumerate(ENGAGEMENT_PAGES)]

@@ -208,3 +208,44 @@ LATE_ARRIVAL_REPORT_SQL = f"""SELECT file_date, count(*) AS rows, count(*) FILTE
          AS max_days_late
 FROM (SELECT {q.FILE_DATE} AS file_date, CAST({q.TS_MS} AS DATE) AS event_date FROM play_log)
 GROUP BY file_date"""
+
+
+# ---- integrity of a loaded fact ------------------------------------------------------------------
+
+FACT_CHECKS = [
+    ("user_id_missing", "SELECT count(*) FROM {songplays} WHERE user_id IS NULL", 0),
+    ("level_unknown", "SELECT count(*) FROM {songplays} WHERE level IS NULL OR level NOT IN ('free', 'paid')", 0),
+]
+
+
+def load_integrity_checks(spark: SparkSession, tables_dir: str, checks: list[tuple[str, str, int]] | None = None
+                          ) -> DataFrame:
+    """Fact rows without their user, song or artist, and the caller's own checks against the values they expect.
+
+    A check is a name, a query that gives one whole number, and the number expected. The query names the tables in
+    braces: {songplays}, {users}, {songs} and {artists}. Every check is reported, whatever the others gave.
+    """
+    model = {
+        "songplays": checkpointed(facts.songplays_first_match(spark, tables_dir)),
+        "users": tables.known_users(spark, tables_dir),
+        "songs": dimensions.songs_insert_ignore(spark, tables_dir),
+        "artists": dimensions.artists_insert_ignore(spark, tables_dir),
+    }
+    return quality.integrity_report(model, "songplays", {"user_id": "users", "song_id": "songs", "artist_id": "artists"},
+                                    FACT_CHECKS if checks is None else checks)
+
+
+LOAD_INTEGRITY_CHECKS_SQL = f"""WITH songplays AS ({facts.SONGPLAYS_FIRST_MATCH_SQL}),
+c AS (
+    SELECT 'orphan_user_id' AS check_name, 'orphan' AS kind,
+           count(*) FILTER (WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM known_users)) AS observed
+    FROM songplays
+    UNION ALL SELECT 'orphan_song_id', 'orphan',
+           count(*) FILTER (WHERE song_id IS NOT NULL AND song_id NOT IN (SELECT song_id FROM song_records)) FROM songplays
+    UNION ALL SELECT 'orphan_artist_id', 'orphan',
+           count(*) FILTER (WHERE artist_id IS NOT NULL AND artist_id NOT IN (SELECT artist_id FROM song_records))
+    FROM songplays
+    UNION ALL SELECT 'user_id_missing', 'caller', count(*) FILTER (WHERE user_id IS NULL) FROM songplays
+    UNION ALL SELECT 'level_unknown', 'caller', count(*) FILTER (WHERE level IS NULL OR level NOT IN ('free', 'paid'))
+    FROM songplays)
+SELECT check_name, kind, CAST(0 AS BIGINT) AS expected, observed, observed = 0 AS passed FROM c"""

@@ -20,14 +20,14 @@ from playlake.sources import tables
 USER_ORDER = ["ts", "sessionId", "itemInSession"]
 
 
-def events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct events of the activity log."""
-    return dedup.distinct_events(tables.play_log(spark, tables_dir))
+def events(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """Distinct events of the activity log: their key and the given columns."""
+    return dedup.distinct_events(tables.play_log(spark, tables_dir), columns)
 
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per session: user, start, end, span, events, plays, distinct songs and seconds listened."""
-    ev = events(spark, tables_dir).withColumn("_play", is_play("page")).withColumn("_uid", digits_int("userId"))
+    ev = events(spark, tables_dir, ["artist", "length", "page", "song", "ts", "userId"]).withColumn("_play", is_play("page")).withColumn("_uid", digits_int("userId"))
     pair = F.when(F.col("_play") & F.col("song").isNotNull() & F.col("artist").isNotNull(),
                   F.struct("song", "artist"))
     agg = ev.groupBy("sessionId").agg(
@@ -46,7 +46,7 @@ def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-SESSION_SUMMARY_SQL = f"""WITH {q.EVENTS}
+SESSION_SUMMARY_SQL = f"""WITH {q.distinct_events('artist', 'length', 'page', 'song', 'ts', 'userId')}
 SELECT sessionId AS session_id, min({q.USER_ID}) AS user_id, epoch_ms(min(ts)) AS started, epoch_ms(max(ts)) AS ended,
        CAST(floor((max(ts) - min(ts)) / 1000) AS BIGINT) AS span_seconds, count(*) AS events,
        count(*) FILTER (WHERE page = 'NextSong') AS plays,
@@ -58,7 +58,7 @@ FROM events GROUP BY sessionId"""
 
 def listener_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per listener: sessions, plays, paid plays, active days, first and last play."""
-    plays = events(spark, tables_dir).where(is_play("page")).withColumn("user_id", digits_int("userId")).where(
+    plays = events(spark, tables_dir, ["level", "page", "ts", "userId"]).where(is_play("page")).withColumn("user_id", digits_int("userId")).where(
         F.col("user_id").isNotNull())
     agg = plays.groupBy("user_id").agg(
         F.count_distinct("sessionId").alias("sessions"),
@@ -71,7 +71,7 @@ def listener_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame
                       ts_timestamp("_lo").alias("first_play"), ts_timestamp("_hi").alias("last_play"))
 
 
-LISTENER_ACTIVITY_SUMMARY_SQL = f"""WITH {q.EVENTS}
+LISTENER_ACTIVITY_SUMMARY_SQL = f"""WITH {q.distinct_events('level', 'page', 'ts', 'userId')}
 SELECT user_id, count(DISTINCT sessionId) AS sessions, count(*) AS plays,
        count(*) FILTER (WHERE level = 'paid') AS paid_plays, count(DISTINCT CAST(epoch_ms(ts) AS DATE)) AS active_days,
        epoch_ms(min(ts)) AS first_play, epoch_ms(max(ts)) AS last_play
@@ -81,7 +81,7 @@ GROUP BY user_id"""
 
 def daily_plays_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays and distinct listeners per day and level, with a subtotal per day and a grand total (rollup)."""
-    plays = events(spark, tables_dir).where(is_play("page")).select(
+    plays = events(spark, tables_dir, ["level", "page", "ts", "userId"]).where(is_play("page")).select(
         event_date("ts").alias("day"), "level", digits_int("userId").alias("user_id"))
     rolled = plays.rollup("day", "level").agg(
         F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners"),
@@ -90,7 +90,7 @@ def daily_plays_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
         "day", F.when(F.col("_g") > 0, F.lit("ALL")).otherwise(F.col("level")).alias("level"), "plays", "listeners")
 
 
-DAILY_PLAYS_BY_LEVEL_SQL = f"""WITH {q.EVENTS},
+DAILY_PLAYS_BY_LEVEL_SQL = f"""WITH {q.distinct_events('level', 'page', 'ts', 'userId')},
 p AS (SELECT CAST(epoch_ms(ts) AS DATE) AS day, level, {q.USER_ID} AS user_id FROM events WHERE page = 'NextSong')
 SELECT day, level, count(*) AS plays, count(DISTINCT user_id) AS listeners FROM p GROUP BY day, level
 UNION ALL SELECT day, 'ALL', count(*), count(DISTINCT user_id) FROM p GROUP BY day
@@ -98,7 +98,7 @@ UNION ALL SELECT NULL, 'ALL', count(*), count(DISTINCT user_id) FROM p"""
 
 
 def _user_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return events(spark, tables_dir).withColumn("user_id", digits_int("userId")).where(
+    return events(spark, tables_dir, ["level", "ts", "userId"]).withColumn("user_id", digits_int("userId")).where(
         F.col("user_id").isNotNull()).select("user_id", "level", *USER_ORDER)
 
 
@@ -126,7 +126,7 @@ def user_level_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-USER_LEVEL_HISTORY_SQL = f"""WITH {q.EVENTS},
+USER_LEVEL_HISTORY_SQL = f"""WITH {q.distinct_events('level', 'ts', 'userId')},
 u AS (SELECT {q.USER_ID} AS user_id, level, ts, sessionId, itemInSession FROM events),
 p AS (SELECT *, lag(level) OVER (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession) AS prev
       FROM u WHERE user_id IS NOT NULL),
@@ -151,7 +151,7 @@ def level_changes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(~up & ~down).alias("other_changes"))
 
 
-LEVEL_CHANGES_DAILY_SQL = f"""WITH {q.EVENTS},
+LEVEL_CHANGES_DAILY_SQL = f"""WITH {q.distinct_events('level', 'ts', 'userId')},
 p AS (SELECT ts, level, lag(level) OVER (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession) AS prev
       FROM (SELECT *, {q.USER_ID} AS user_id FROM events) WHERE user_id IS NOT NULL)
 SELECT CAST(epoch_ms(ts) AS DATE) AS day,
@@ -164,7 +164,7 @@ FROM p WHERE prev IS NOT NULL AND prev <> level GROUP BY 1"""
 
 def catalogue_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: plays, those the catalogue explains by title and artist, and those also by exact length."""
-    plays = events(spark, tables_dir).where(is_play("page"))
+    plays = events(spark, tables_dir, ["artist", "length", "page", "song", "ts"]).where(is_play("page"))
     records = tables.song_records(spark, tables_dir)
     by_name = records.select(F.col("title").alias("song"), F.col("artist_name").alias("artist")).distinct().withColumn(
         "_ta", F.lit(True))
@@ -176,7 +176,7 @@ def catalogue_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("_ex").isNotNull()).alias("exact"))
 
 
-CATALOGUE_MATCH_RATE_SQL = f"""WITH {q.EVENTS},
+CATALOGUE_MATCH_RATE_SQL = f"""WITH {q.distinct_events('artist', 'length', 'page', 'song', 'ts')},
 ta AS (SELECT DISTINCT title, artist_name FROM song_records),
 ex AS (SELECT DISTINCT title, artist_name, duration FROM song_records)
 SELECT CAST(epoch_ms(p.ts) AS DATE) AS day, count(*) AS plays, count(ta.title) AS title_artist, count(ex.title) AS exact
@@ -188,7 +188,7 @@ GROUP BY 1"""
 
 def song_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of which (song, artist) follows which within sessions, in item order."""
-    plays = events(spark, tables_dir).where(is_play("page") & F.col("song").isNotNull() & F.col("artist").isNotNull())
+    plays = events(spark, tables_dir, ["artist", "page", "song"]).where(is_play("page") & F.col("song").isNotNull() & F.col("artist").isNotNull())
     plays = plays.select("sessionId", "itemInSession", "song", "artist")
     nxt = with_next(plays, ["sessionId"], ["itemInSession"], position_block("itemInSession"), ["song", "artist"])
     return nxt.where(F.col("next_song").isNotNull()).groupBy(
@@ -197,7 +197,7 @@ def song_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("transitions"))
 
 
-SONG_TRANSITIONS_SQL = f"""WITH {q.EVENTS},
+SONG_TRANSITIONS_SQL = f"""WITH {q.distinct_events('artist', 'page', 'song')},
 p AS (SELECT song, artist, lead(song) OVER w AS to_song, lead(artist) OVER w AS to_artist
       FROM events WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL
       WINDOW w AS (PARTITION BY sessionId ORDER BY itemInSession))
@@ -207,14 +207,14 @@ FROM p WHERE to_song IS NOT NULL GROUP BY ALL"""
 
 def daily_top_artists(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` most played artists of each day (ties by lower artist text)."""
-    plays = events(spark, tables_dir).where(is_play("page") & F.col("artist").isNotNull())
+    plays = events(spark, tables_dir, ["artist", "page", "ts"]).where(is_play("page") & F.col("artist").isNotNull())
     counts = plays.groupBy(event_date("ts").alias("day"), "artist").agg(F.count(F.lit(1)).alias("plays"))
     w = Window.partitionBy("day").orderBy(F.col("plays").desc(), F.col("artist").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("day", "rank", "artist", "plays")
 
 
-DAILY_TOP_ARTISTS_SQL = f"""WITH {q.EVENTS},
+DAILY_TOP_ARTISTS_SQL = f"""WITH {q.distinct_events('artist', 'page', 'ts')},
 c AS (SELECT CAST(epoch_ms(ts) AS DATE) AS day, artist, count(*) AS plays FROM events
       WHERE page = 'NextSong' AND artist IS NOT NULL GROUP BY ALL)
 SELECT day, CAST(rank AS INTEGER) AS rank, artist, plays FROM (

@@ -32,7 +32,7 @@ FROM play_log WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NUL
 
 def approx_session_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of plays per session and of session span, from a quantile sketch."""
-    ev = reports.events(spark, tables_dir)
+    ev = reports.events(spark, tables_dir, ["page", "ts"])
     per_session = ev.groupBy("sessionId").agg(
         F.count_if(is_play("page")).alias("plays"),
         ((F.max("ts") - F.min("ts")) / F.lit(1000.0)).alias("span_seconds"),

@@ -39,15 +39,15 @@ fact AS (
     FROM plays p LEFT JOIN lookup l
       ON p.song = l.title AND p.artist = l.artist_name AND p.length = l.duration)"""
 
-_EVENT_VALUES = ["artist", "auth", "firstName", "gender", "lastName", "length", "level", "location", "method", "page",
-                 "registration", "song", "status", "ts", "userAgent", "userId"]
 
-# Distinct events: one row per (sessionId, itemInSession), the copy of the lowest file (then values) winning.
-EVENTS = f"""events AS (
-    SELECT * EXCLUDE (src_file, rn) FROM (
+def distinct_events(*columns: str) -> str:
+    """``events``: one row per (sessionId, itemInSession), the copy of the lowest file (then values) winning."""
+    return f"""events AS (
+    SELECT sessionId, itemInSession, {", ".join(columns)} FROM (
         SELECT *, row_number() OVER (PARTITION BY sessionId, itemInSession ORDER BY src_file,
-            {", ".join(c + " NULLS FIRST" for c in _EVENT_VALUES)}) AS rn FROM play_log
+            {", ".join(c + " NULLS FIRST" for c in columns)}) AS rn FROM play_log
     ) WHERE rn = 1)"""
 
+
 # Date in a log file name (YYYY-MM-DD).
 FILE_DATE = "TRY_CAST(regexp_extract(src_file, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE)"

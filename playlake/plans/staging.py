@@ -245,7 +245,8 @@ def conformed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     key = ["sessionId", "itemInSession"]
     keyed = F.col("sessionId").isNotNull() & F.col("itemInSession").isNotNull()
 
-    log = dedup.distinct_events(tables.play_log(spark, tables_dir).where(keyed), key)
+    log = dedup.distinct_events(tables.play_log(spark, tables_dir).where(keyed),
+                                ["artist", "length", "level", "page", "song", "ts", "userId"])
     staged, _ = staging.stage_log_lines(tables.log_lines(spark, tables_dir))
     lines = merge.first_per_key(staged.where(keyed), key, ["src_file", "line_no"])
     csv_raw = tables.event_csv_rows(spark, tables_dir).withColumn("_user", digits_int("userId"))
@@ -263,8 +264,8 @@ CONFORMED_EVENTS_SQL = f"""WITH {STAGED_LINES},
 {TYPED_CSV},
 csv_user AS (SELECT src_file, row_no, CASE WHEN regexp_full_match(userId, '[0-9]+')
                     THEN TRY_CAST(userId AS INTEGER) END AS user_id FROM event_csv_rows),
-{q.EVENTS.replace("FROM play_log", "FROM play_log WHERE sessionId IS NOT NULL AND itemInSession IS NOT NULL")},
-log AS (SELECT * FROM events),
+{q.distinct_events('artist', 'length', 'level', 'page', 'song', 'ts', 'userId')},
+log AS (SELECT * FROM events WHERE sessionId IS NOT NULL AND itemInSession IS NOT NULL),
 lines AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sessionId, itemInSession ORDER BY src_file,
           line_no) rn FROM staged_lines WHERE sessionId IS NOT NULL AND itemInSession IS NOT NULL) WHERE rn = 1),
 csv AS (SELECT * FROM (SELECT t.*, u.user_id, row_number() OVER (PARTITION BY sessionId, itemInSession

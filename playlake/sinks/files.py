@@ -5,11 +5,13 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options that make a write and a read an exact round trip: every field quoted, quotes
 # doubled, no trimming of outer spaces, embedded newlines allowed. With every field quoted an empty
-# field cannot also stand for NULL, so NULL is written as the conventional marker \N.
+# field cannot also stand for NULL, so NULL is written as the conventional marker \N. Text that begins with a
+# backslash gets a second one, so that it never reads as the marker.
 NULL_MARKER = "\\N"
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -38,12 +40,18 @@ CSV_READ_OPTIONS = {
 
 def write_quoted_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write CSV with one header per file and every field quoted."""
-    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    marked = {c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in _texts(df)}
+    df.withColumns(marked).write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`write_quoted_csv` (or any quoted CSV) with a declared schema."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    return df.withColumns({c: F.when(F.col(c).startswith("\\\\"), F.substr(c, F.lit(2))).otherwise(F.col(c)) for c in _texts(df)})
+
+
+def _texts(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
 
 
 # Smallest shuffle partition adaptive execution keeps when it coalesces before a directory-partitioned

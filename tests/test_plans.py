@@ -58,3 +58,10 @@ def test_fact_scan_prunes_columns_and_pushes_the_play_filter(spark, sf001):
     plan = _plan(facts.play_time_forms(spark, sf001))
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)]" in plan
     assert "ReadSchema: struct<page:string,ts:bigint>" in plan
+
+
+def test_event_reports_read_only_their_columns(spark, sf001):
+    from playlake.plans import reports
+
+    plan = _plan(reports.listener_activity_summary(spark, sf001))
+    assert "ReadSchema: struct<src_file:string,itemInSession:int,level:string,page:string,sessionId:int,ts:bigint,userId:" in plan
