@@ -34,7 +34,47 @@ def artist_transitions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
     return moves(plays.select("sessionId", "itemInSession", "artist"), [])
 
 
-def rank_nodes(nodes: DataFrame, edges: DataFrame, graph: str | None = None, damping: float = DAMPING,
+def rank_nodes(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol: float = TOLERANCE,
+               max_iter: int = MAX_ITERATIONS) -> DataFrame:
+    """Stationary scores of the damped walk; dangling nodes spread their score evenly. Scores sum to 1.
+
+    Each step joins the scores to the edges and sums per target node (a shuffle of one row per
+    edge); only two scalars per step (total change, dangling mass) go to the driver. Lineage is
+    cut with a reliable checkpoint every few steps.
+    """
+    spark = nodes.sparkSession
+    n = nodes.count()
+    if n == 0:
+        return nodes.select(F.col("artist"), F.lit(0.0).alias("score"))
+    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
+    probs = checkpointed(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
+    dangling = nodes.join(out_w.select(F.col("src").alias("artist")), "artist", "left_anti").select(
+        "artist", F.lit(True).alias("dangling"))
+    base = checkpointed(nodes.join(dangling, "artist", "left").select(
+        "artist", F.coalesce("dangling", F.lit(False)).alias("dangling")))
+    scores = checkpointed(base.select("artist", "dangling", F.lit(1.0 / n).alias("score")))
+    d_mass = scores.where("dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
+    for i in range(max_iter):
+        flow = probs.join(scores.select(F.col("artist").alias("src"), "score"), "src").groupBy(
+            F.col("dst").alias("artist")).agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
+        new = base.join(flow, "artist", "left").select(
+            "artist", "dangling",
+            (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(d_mass / n)))
+            .alias("score"))
+        new = checkpointed(new) if (i + 1) % CHECKPOINT_EVERY == 0 else new.cache()
+        stats = new.join(scores.select("artist", F.col("score").alias("old")), "artist").agg(
+            F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)).alias("d")).first()
+        scores.unpersist()
+        scores, d_mass = new, stats["d"]
+        if stats["delta"] < tol:
+            break
+    else:
+        raise RuntimeError(f"scores still change by {stats['delta']} after {max_iter} steps")
+    return scores.select("artist", "score")
+
+
+def rank_each_graph(nodes: DataFrame, edges: DataFrame, graph: str, damping: float = DAMPING,
                tol: float = TOLERANCE, max_iter: int = MAX_ITERATIONS) -> DataFrame:
     """Stationary scores of the damped walk; dangling nodes spread their score evenly. Scores sum to 1.
 
@@ -43,9 +83,7 @@ def rank_nodes(nodes: DataFrame, edges: DataFrame, graph: str | None = None, dam
     edge); only two numbers per graph and step (total change, dangling mass) go to the driver. Lineage is
     cut with a reliable checkpoint every few steps.
     """
-    name = graph or "_graph"
-    if graph is None:
-        nodes, edges = nodes.withColumn(name, F.lit(0)), edges.withColumn(name, F.lit(0))
+    name = graph
     out_w = edges.groupBy(name, "src").agg(F.sum("w").alias("out_weight"))
     probs = checkpointed(edges.join(out_w, [name, "src"]).select(
         name, "src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
@@ -74,7 +112,7 @@ def rank_nodes(nodes: DataFrame, edges: DataFrame, graph: str | None = None, dam
     else:
         if stats:
             raise RuntimeError(f"scores still change by {delta} after {max_iter} steps")
-    return scores.select(*([graph] if graph else []), "artist", "score")
+    return scores.select(graph, "artist", "score")
 
 
 def artist_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,4 +132,4 @@ def artist_transition_rank_by_week(spark: SparkSession, tables_dir: str) -> Data
              .select(F.trunc(event_date("_first.ts"), "week").alias("week_start"), "sessionId", "itemInSession",
                      "_first.artist").where(F.col("artist").isNotNull()))
     nodes, edges = moves(plays, ["week_start"])
-    return rank_nodes(nodes, edges, "week_start")
+    return rank_each_graph(nodes, edges, "week_start")
