@@ -29,7 +29,7 @@ KINDS = ("email", "ip", "card", "phone")
 CONTEXT_CHARS = 48
 WORD = r"[\p{L}\p{N}]+"
 MIN_WORD_CHARS = 3
-MIN_TEXTS = 3
+PRIOR_TEXTS = 6
 GENERALISE = 0.6
 REMOVE = 0.85
 
@@ -97,18 +97,21 @@ def _near_words(found: DataFrame) -> DataFrame:
 def disclosing_words(texts: DataFrame, near: DataFrame) -> DataFrame:
     """(entity, term, disclosure): how much of a protected value's information each word beside it reveals.
 
-    Counts are of documents in the whole corpus. A pair needs ``MIN_TEXTS`` different texts as evidence.
+    Counts are of documents in the whole corpus. Every pair is judged. So that a chance meeting in one text weighs
+    less than a steady one, how often the value stands with the word is estimated as if ``PRIOR_TEXTS`` more
+    texts had the word, and the value as often as all texts do. Copies of a text are no further evidence.
     """
     total = texts.count()
     once = near.select("h1", "h2", "copies", "entity", "term").distinct()
-    pairs = (once.groupBy("entity", "term").agg(F.sum("copies").alias("both"), F.count("*").alias("texts"))
-             .where(F.col("texts") >= MIN_TEXTS))
+    pairs = once.groupBy("entity", "term").agg(F.sum("copies").alias("both"), F.count("*").alias("texts"))
     entities = (near.select("h1", "h2", "copies", "entity").distinct()
                 .groupBy("entity").agg(F.sum("copies").alias("n_entity")))
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
     terms = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    shared = F.log2(F.lit(float(total)) * F.col("both") / (F.col("n_term") * F.col("n_entity")))
-    own = F.log2(F.lit(float(total)) / F.col("n_entity"))
+    usual = F.col("n_entity") / F.lit(float(total))
+    prior = PRIOR_TEXTS * F.col("both") / F.col("texts")
+    shared = F.log2((F.col("both") + prior * usual) / (F.col("n_term") + prior) / usual)
+    own = -F.log2(usual)
     return (terms.join(pairs, "term").join(entities, "entity").where(own > 0)
             .select("entity", "term", (shared / own).alias("disclosure")))
 

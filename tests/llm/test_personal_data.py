@@ -89,3 +89,10 @@ def test_disclosing_words(spark):
     assert got[None].clean_text == "from [EMAIL] only"
     assert sanitise(docs).count() == len(rows)
     assert sanitise(docs.limit(0)).count() == 0
+
+
+def test_a_value_in_one_text_is_judged(spark):
+    rows = [(i, f"the usual words of number {i % 7}") for i in range(400)] + [(400, "the usual words of Zorblax one@mail.test")]
+    got = {r.doc_id: r for r in sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [s.value for s in got[400].spans] == ["one@mail.test", "zorblax"]
+    assert got[400].clean_text == "the usual words of [GENERAL] [EMAIL]" and not got[0].spans
