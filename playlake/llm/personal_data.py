@@ -1,8 +1,8 @@
 """Find personal data in texts, and the nearby words that would give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern. Removing only those may not
-be enough: a word that appears hardly anywhere but beside one address tells who is meant. So words
-near each protected value are judged by information content: with document counts over the whole corpus, the
+be enough: a word that appears hardly anywhere but in texts with one address tells who is meant. So all words
+of a text with a protected value are judged by information content: with document counts over the whole corpus, the
 pointwise mutual information of word and value, as a share of the value's own information, says how much
 of the value the word discloses. Words above one threshold are generalised, above a higher one removed.
 
@@ -26,8 +26,8 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IP_VALUE = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
 KINDS = ("email", "ip", "card", "phone")
 
-CONTEXT_CHARS = 48
 WORD = r"[\p{L}\p{N}]+"
+PART = r"(?s).{1,2000}[\p{L}\p{N}]*+"  # cuts a text between words, so that long ones are searched in linear time
 MIN_WORD_CHARS = 3
 PRIOR_TEXTS = 6
 GENERALISE = 0.6
@@ -75,45 +75,57 @@ def _text_key(text: Column) -> list[Column]:
     return [F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2")]
 
 
-def _near_words(found: DataFrame) -> DataFrame:
-    """Words beside each protected value: text key, copies, entity, term, start, end. A word that the window
-    cuts is left out."""
+def _holders(found: DataFrame) -> DataFrame:
+    """The texts of each protected value: text key, copies, value (v1, v2), number of documents with the value.
+
+    Values that stand in exactly the same texts have equal counts with every word. They are judged as one, named by
+    those texts, so a long list of addresses costs no more than a single one.
+    """
     value = F.col("span.value")
     entity = F.when(F.col("span.kind") == "email", F.lower(value)).otherwise(_digits(value))
-    spans = found.select("h1", "h2", "copies", F.explode("spans").alias("span")).select(
-        "h1", "h2", "copies", F.xxhash64("span.kind", entity).alias("entity"), "span")
-    sides = F.array(
-        F.struct((F.col("span.start") - F.length("span.before")).alias("at"), F.col("span.before").alias("text"), F.lit(True).alias("left")),
-        F.struct(F.col("span.end").alias("at"), F.col("span.after").alias("text"), F.lit(False).alias("left")))
-    words = spans.select("h1", "h2", "copies", "entity", F.inline(sides)).select(
-        "*", F.explode(matches(F.col("text"), WORD, "term")).alias("word"))
-    cut = F.when(F.col("left"), (F.col("word.start") == 0) & (F.col("at") > 0)).otherwise(
-        F.col("word.end") == CONTEXT_CHARS)
-    return words.where(~cut & (F.length("word.value") >= MIN_WORD_CHARS)).select(
-        "h1", "h2", "copies", "entity", F.lower("word.value").alias("term"),
-        (F.col("at") + F.col("word.start")).alias("start"), (F.col("at") + F.col("word.end")).alias("end"))
-
-
-def disclosing_words(texts: DataFrame, near: DataFrame) -> DataFrame:
-    """(entity, term, disclosure): how much of a protected value's information each word beside it reveals.
+    held = found.select("h1", "h2", "copies", F.explode("spans").alias("span")).select(
+        "h1", "h2", "copies", F.xxhash64("span.kind", entity).alias("entity")).distinct()
+    values = held.groupBy("entity").agg(F.bit_xor("h1").alias("v1"), F.bit_xor("h2").alias("v2"), F.sum("copies").alias("n_value"))
+    return held.join(values, "entity").select("h1", "h2", "copies", "v1", "v2", "n_value").distinct()
+
+
+def _terms(text: Column) -> Column:
+    return F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+"))
+
+
+def disclosing_words(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """(h1, h2, term, disclosure): how much of a protected value's information each word of its texts reveals, for
+    words that reveal at least ``GENERALISE``; the highest share where a text has several values.
 
     Counts are of documents in the whole corpus. Every pair is judged. So that a chance meeting in one text weighs
     less than a steady one, how often the value stands with the word is estimated as if ``PRIOR_TEXTS`` more
     texts had the word, and the value as often as all texts do. Copies of a text are no further evidence.
     """
-    total = texts.count()
-    once = near.select("h1", "h2", "copies", "entity", "term").distinct()
-    pairs = once.groupBy("entity", "term").agg(F.sum("copies").alias("both"), F.count("*").alias("texts"))
-    entities = (near.select("h1", "h2", "copies", "entity").distinct()
-                .groupBy("entity").agg(F.sum("copies").alias("n_entity")))
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
-    terms = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    usual = F.col("n_entity") / F.lit(float(total))
+    total = F.lit(float(texts.count()))
+    holders = checkpointed(_holders(found))
+    usual = F.col("n_value") / total
+    # The estimate lies between n_value / n_term and the usual share, so a word in more documents than this
+    # can't reach the threshold. Leaving it out early changes no result.
+    reach = F.col("n_value") * F.pow(usual, F.lit(GENERALISE - 1)) * 1.000001
+    most = holders.agg(F.max(reach)).first()[0] or 0.0
+    terms = (texts.select(F.explode(_terms(F.col("text"))).alias("term")).where(F.length("term") >= MIN_WORD_CHARS)
+             .groupBy("term").agg(F.count("*").alias("n_term")).where(F.col("n_term") <= most))
+    words = found.select("h1", "h2", F.explode(_terms(F.col("text"))).alias("term")).where(F.length("term") >= MIN_WORD_CHARS)
+    met = checkpointed(words.join(terms, "term").join(holders, ["h1", "h2"]).where(F.col("n_term") <= reach))
     prior = PRIOR_TEXTS * F.col("both") / F.col("texts")
     shared = F.log2((F.col("both") + prior * usual) / (F.col("n_term") + prior) / usual)
-    own = -F.log2(usual)
-    return (terms.join(pairs, "term").join(entities, "entity").where(own > 0)
-            .select("entity", "term", (shared / own).alias("disclosure")))
+    verdicts = (met.groupBy("v1", "v2", "term", "n_term", "n_value").agg(F.sum("copies").alias("both"), F.count("*").alias("texts"))
+                .where(usual < 1).select("v1", "v2", "term", (shared / -F.log2(usual)).alias("disclosure"))
+                .where(F.col("disclosure") >= GENERALISE))
+    return met.join(verdicts, ["v1", "v2", "term"]).groupBy("h1", "h2", "term").agg(F.max("disclosure").alias("disclosure"))
+
+
+def _places(found: DataFrame) -> DataFrame:
+    """Where each word of the texts stands: text key, term, start, end."""
+    parts = found.select("h1", "h2", F.explode(matches(F.col("text"), PART, "part")).alias("part"))
+    return parts.select("h1", "h2", "part.start", F.explode(matches(F.col("part.value"), WORD, "term")).alias("word")).select(
+        "h1", "h2", F.lower("word.value").alias("term"), (F.col("start") + F.col("word.start")).alias("start"),
+        (F.col("start") + F.col("word.end")).alias("end"))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
@@ -124,27 +136,19 @@ def sanitise(docs: DataFrame) -> DataFrame:
     have equal spans, so ids may be null or repeated.
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    start, end = (lambda s: s["start"]), (lambda s: s["end"])
     text = F.col("text")
-    seen = F.transform("spans", lambda s: F.struct(
-        s["kind"].alias("kind"), start(s).alias("start"), end(s).alias("end"), s["value"].alias("value"),
-        F.substring(text, F.greatest(start(s) - CONTEXT_CHARS, F.lit(0)) + 1, F.least(start(s), F.lit(CONTEXT_CHARS))).alias("before"),
-        F.substring(text, end(s) + 1, F.lit(CONTEXT_CHARS)).alias("after")))
     found = checkpointed(
         texts.where(text.rlike("[@0-9]")).select("text", base_spans(text).alias("spans")).where(F.size("spans") > 0)
-        .select(*_text_key(text), seen.alias("spans"))
-        .groupBy("h1", "h2").agg(F.count("*").alias("copies"), F.first("spans").alias("spans")))
-    near = _near_words(found)
-    verdicts = disclosing_words(texts, near).where(F.col("disclosure") >= GENERALISE)
-    kind = F.when(F.max("disclosure") >= REMOVE, "removed").otherwise("general")
-    told = (near.join(verdicts, ["entity", "term"]).groupBy("h1", "h2", "start", "end", "term").agg(kind.alias("kind"))
+        .select(*_text_key(text), "text", "spans")
+        .groupBy("h1", "h2").agg(F.count("*").alias("copies"), F.first("text").alias("text"), F.first("spans").alias("spans")))
+    kind = F.when(F.col("disclosure") >= REMOVE, "removed").otherwise("general")
+    told = (_places(found).join(disclosing_words(texts, found), ["h1", "h2", "term"])
             .groupBy("h1", "h2").agg(F.sort_array(F.collect_list(
-                F.struct("kind", "start", "end", F.col("term").alias("value")))).alias("words")))
-    plain = F.transform("spans", lambda s: F.struct(*(s[c].alias(c) for c in ("kind", "start", "end", "value"))))
+                F.struct(kind.alias("kind"), "start", "end", F.col("term").alias("value")))).alias("words")))
     apart = F.filter("words", lambda w: ~F.exists("spans", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
     marks = found.join(told, ["h1", "h2"], "left").select(
         F.col("h1").alias("_h1"), F.col("h2").alias("_h2"),
-        F.concat(plain, F.coalesce(apart, F.array().cast(f"array<{SPAN}>"))).alias("_spans"))
+        F.concat("spans", F.coalesce(apart, F.array().cast(f"array<{SPAN}>"))).alias("_spans"))
     keys = _text_key(F.coalesce("text", F.lit("")))
     out = docs.join(marks, (keys[0] == F.col("_h1")) & (keys[1] == F.col("_h2")), "left")
     out = out.withColumn("spans", F.coalesce("_spans", F.array().cast(f"array<{SPAN}>"))).drop("_h1", "_h2", "_spans")

@@ -96,3 +96,12 @@ def test_a_value_in_one_text_is_judged(spark):
     got = {r.doc_id: r for r in sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [s.value for s in got[400].spans] == ["one@mail.test", "zorblax"]
     assert got[400].clean_text == "the usual words of [GENERAL] [EMAIL]" and not got[0].spans
+
+
+def test_words_far_from_the_value_are_judged(spark):
+    far = "the usual words " * 400
+    rows = [(i, f"the usual words of number {i % 7}") for i in range(400)] + [(400, f"Zorblax {far}é one@mail.test two@mail.test {far}Quibnar")]
+    got = {r.doc_id: r for r in sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [s.value for s in got[400].spans] == ["one@mail.test", "two@mail.test", "zorblax", "quibnar"]
+    assert all(rows[400][1][s.start:s.end].lower() == s.value for s in got[400].spans)
+    assert got[400].clean_text == f"[GENERAL] {far}é [EMAIL] [EMAIL] {far}[GENERAL]" and not got[0].spans
