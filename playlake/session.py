@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,19 +51,18 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a location every executor can reach (HDFS, object store). Only when
-    the setting is absent and Spark runs in local mode do we fall back to a fresh local folder and
-    record it in the session, so that later calls agree.
+    the setting is absent and Spark runs in local mode do we fall back to a fresh local folder, which
+    the Spark context keeps, so that later calls agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    if not root and context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="playlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="playlake-"))
+    elif context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
@@ -81,15 +79,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_parent(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 def checkpointed(df):
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage (reliable, survives executor loss)."""
     shared_root(df.sparkSession)
