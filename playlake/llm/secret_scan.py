@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playlake.llm.texts import documents, slices
+from playlake.llm.texts import documents, slices, stored
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -144,7 +144,14 @@ def common_words(docs: DataFrame, number: int = WORDS) -> dict[str, int]:
     outside = F.regexp_replace(F.lower("text"), CONTEXT, " ")
     words = docs.select(F.explode(F.split(outside, r"[^\p{L}]+")).alias("word"))
     counts = words.where(F.length("word").between(WORD_CHARS[0], WORD_CHARS[-1])).groupBy("word").agg(F.count("*").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(number)
+    counts = stored(counts.withColumn("level", F.floor(F.log2("n") * 4)), "words")
+    # Most words are far too rare. The sizes of the levels, a few hundred at most, tell from which on words may be needed.
+    needed, level = 0, None
+    for level, size in sorted(map(tuple, counts.groupBy("level").count().collect()), reverse=True):
+        needed += size
+        if needed >= number:
+            break
+    top = counts.where(F.col("level") >= F.lit(level)).orderBy(F.desc("n"), "word").limit(number)
     return {row.word: rank for rank, row in enumerate(top.collect(), 1)}
 
 

@@ -19,42 +19,47 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlake.llm.joins import spread_join
-from playlake.llm.texts import ascii_lower, documents, slices
-from playlake.session import checkpointed, scratch_dir
+from playlake.llm.texts import documents, slices, stored
 
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"  # letters A-Z and a-z, and everything beyond ASCII
+MARKS = "".join(chr(c) for c in range(128) if not chr(c).isalpha())
 MIN_DOCUMENTS = 30
 SMOOTHING = 5
 SHARE = 1_000_000_000
 TOP_TERMS = 50
 BLOCK_BYTES = 32_000_000
+BLOCK_DOCS = 2**15  # a document's number in its block fits two bytes
 CELLS = 1 << 20
 
 _BLOCK = ("block long, langs array<string>, sources array<string>, groups array<int>, chunks array<string>, "
-          "holders array<int>, docs array<int>, counts array<int>")
+          "holders array<int>, docs array<short>, counts array<int>")
 
 
 def _one(values: np.ndarray | pa.Array) -> pa.Array:
     """A column of one row that holds all values as a list."""
-    values = values if isinstance(values, pa.Array) else pa.array(values.astype(np.int32))
+    values = values if isinstance(values, pa.Array) else pa.array(values)
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row a block of documents: its chunks, for each how many documents hold it, then those documents and counts."""
-    for number, batch in enumerate(slices(batches, most=BLOCK_BYTES)):
+    short = (batch.slice(low, BLOCK_DOCS) for batch in batches for low in range(0, batch.num_rows, BLOCK_DOCS))
+    for number, batch in enumerate(slices(short, most=BLOCK_BYTES)):
         lang, source, text = batch.columns
         groups = pa.StructArray.from_arrays([lang.dictionary_encode().indices, source.dictionary_encode().indices], ["l", "s"])
         pair = groups.field(0).to_numpy().astype(np.int64) * batch.num_rows + groups.field(1).to_numpy()
         _, first, group = np.unique(pair, return_index=True, return_inverse=True)
         words = pc.ascii_split_whitespace(text)
-        coded = pc.list_flatten(words).dictionary_encode()
-        held = coded.indices.to_numpy().astype(np.int64) * batch.num_rows + pc.list_parent_indices(words).to_numpy()
+        written = pc.list_flatten(words).dictionary_encode()
+        # Chunks that differ only in case and outer marks have the same terms.
+        coded = pc.utf8_trim(pc.ascii_lower(written.dictionary), MARKS).dictionary_encode()
+        held = coded.indices.to_numpy().astype(np.int64)[written.indices.to_numpy()] * batch.num_rows + pc.list_parent_indices(words).to_numpy()
         held, counts = np.unique(held, return_counts=True)
         chunk, doc = np.divmod(held, batch.num_rows)
         yield pa.RecordBatch.from_arrays([
-            pa.array([TaskContext.get().partitionId() << 32 | number]), _one(lang.take(first)), _one(source.take(first)), _one(group),
-            _one(coded.dictionary), _one(np.bincount(chunk, minlength=len(coded.dictionary))), _one(doc), _one(counts)],
+            pa.array([TaskContext.get().partitionId() << 32 | number]), _one(lang.take(first)), _one(source.take(first)), _one(group.astype(np.int32)),
+            _one(coded.dictionary), _one(np.bincount(chunk, minlength=len(coded.dictionary)).astype(np.int32)),
+            _one(doc.astype(np.int16)), _one(counts.astype(np.int32))],
             names=["block", "langs", "sources", "groups", "chunks", "holders", "docs", "counts"])
 
 
@@ -80,28 +85,28 @@ def _count(blocks: pa.Table, terms: pa.Table) -> pa.Table:
 
 
 def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """(lang, source, term, documents, occurrences) for terms in at least ``min_documents`` documents of the language.
+    """(lang, source, term, documents, occurrences, lang_occurrences) for terms in ``min_documents`` documents of the language.
 
     Terms are runs of letters, where all characters beyond ASCII count as letters; only A-Z is lower-cased. Every row
     is a document. A null text, lang or source counts as empty, and other columns play no part.
     """
-    spark, out = docs.sparkSession, scratch_dir(docs.sparkSession, "chunks")
     texts = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    texts.mapInArrow(_pack, _BLOCK).write.parquet(out)
-    blocks = spark.read.parquet(out)
-    held = blocks.select("block", F.posexplode(F.arrays_zip("chunks", "holders")).alias("place", "held")).select(
-        "block", "place", F.col("held.chunks").alias("chunk"), F.col("held.holders").alias("holders"))
+    blocks = stored(texts.mapInArrow(_pack, _BLOCK), "chunks")
+    held = blocks.select(F.col("block").alias("of"), F.posexplode(F.arrays_zip("chunks", "holders")).alias("place", "held")).select(
+        "of", "place", F.col("held.chunks").alias("chunk"), F.col("held.holders").alias("holders"))
     chunks = held.groupBy("chunk").agg(F.sum("holders").alias("holders"))
-    cut = chunks.select("chunk", "holders", F.explode(F.regexp_extract_all(ascii_lower(F.col("chunk")), F.lit(TERM), F.lit(0))).alias("term"))
+    cut = stored(chunks.select("chunk", "holders", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term")), "cut")
     # A term is in no more documents than its chunks are, which rules out most rare terms early.
     common = cut.groupBy("term").agg(F.sum("holders").alias("most")).where(F.col("most") >= min_documents).select("term")
-    terms = held.join(spread_join(cut.select("chunk", "term"), common, ["term"], copies=8), "chunk").select("block", "place", "term")
-    counted = spark.read.parquet(out).groupBy("block").cogroup(terms.groupBy("block")).applyInArrow(
+    terms = held.join(spread_join(cut.select("chunk", "term"), common, ["term"], copies=8), "chunk").select("of", "place", "term")
+    counted = blocks.groupBy("block").cogroup(terms.groupBy("of")).applyInArrow(
         _count, "lang string, source string, term string, documents long, occurrences long")
-    totals = counted.groupBy("lang", "source", "term").agg(
+    # Dealt by language and term, the rows needn't move again for the sums over a language.
+    totals = counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(
         F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences"))
-    everywhere = F.sum("documents").over(Window.partitionBy("lang", "term"))
-    return totals.withColumn("_all", everywhere).where(F.col("_all") >= min_documents).drop("_all")
+    everywhere = Window.partitionBy("lang", "term")
+    return totals.withColumns({"_all": F.sum("documents").over(everywhere), "lang_occurrences": F.sum("occurrences").over(everywhere)}).where(
+        F.col("_all") >= min_documents).drop("_all")
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
@@ -139,19 +144,18 @@ def divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top: int = T
     all terms; so it has a row for each two sources, also for a language without any term. Part ``term`` ranks the ``top`` terms that the
     source uses more than its language does. The largest value comes first, ties in the order of the item's bytes.
     """
-    counts = checkpointed(term_counts(docs, min_documents))
+    counts = stored(term_counts(docs, min_documents), "terms")
     named = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source"))).distinct()
     sizes = counts.groupBy("lang", "source").agg(F.sum("occurrences").alias("size"))
-    langs = counts.groupBy("lang", "term").agg(F.sum("occurrences").alias("n")).groupBy("lang").agg(
-        F.count("*").alias("terms"), F.sum("n").alias("lang_size"))
-    groups = checkpointed(
+    langs = counts.select("lang", "term", "lang_occurrences").distinct().groupBy("lang").agg(
+        F.count("*").alias("terms"), F.sum("lang_occurrences").alias("lang_size"))
+    groups = stored(
         named.join(sizes, ["lang", "source"], "left").join(langs, "lang", "left").fillna(0, ["size", "terms", "lang_size"])
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1))
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1), "sources")
 
-    scored = spread_join(counts, groups, ["lang", "source"]).withColumns({
-        "p": _share(F.col("occurrences"), F.col("size"), F.col("terms")),
-        "n": F.sum("occurrences").over(Window.partitionBy("lang", "term"))})
-    above = F.col("p") - _share(F.col("n"), F.col("lang_size"), F.col("terms"))
+    scored = spread_join(counts, groups, ["lang", "source"]).withColumn(
+        "p", _share(F.col("occurrences"), F.col("size"), F.col("terms")))
+    above = F.col("p") - _share(F.col("lang_occurrences"), F.col("lang_size"), F.col("terms"))
     special = scored.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), above.alias("value")).where("value > 0")
 
     absent = groups.where("terms > 0").groupBy("lang").agg(F.sort_array(F.collect_list(F.struct(

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.session import scratch_dir
 from playlake.sources.tables import read_table
 
 # The characters that the line and word operators treat as white space.
@@ -22,6 +23,13 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table of its own in the shared folder and read again: computed once, safe from lost executors."""
+    path = scratch_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only; every other character stays."""
     return F.translate(text, UPPER, UPPER.lower())
