@@ -59,7 +59,11 @@ def left_out_count(parsed: DataFrame, table: str):
 
 
 def keyed_rows(parsed: DataFrame, table: str) -> DataFrame:
-    """The table's rows: the last eligible row per key in apply order."""
+    """The table's rows: the last eligible row per key in apply order, with that order's columns."""
+    return merge.last_per_key(eligible_rows(parsed, table), TABLES[table][0], APPLY_ORDER)
+
+
+def eligible_rows(parsed: DataFrame, table: str) -> DataFrame:
+    """All rows that can enter ``table``, in its columns."""
     key, _, values = TABLES[table]
-    rows = parsed.where(eligible_condition(table)).select(*APPLY_ORDER, *key, *values)
-    return merge.last_per_key(rows, key, APPLY_ORDER).select(*key, *values)
+    return parsed.where(eligible_condition(table)).select(*key, *values, *APPLY_ORDER)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from playlake import specs
 from playlake.operators import filters, keyed
-from playlake.session import scratch_dir
-from playlake.sinks import keyed as keyed_sink
+from playlake.session import checkpointed, scratch_dir
 from playlake.sinks.files import write_quoted_csv
+from playlake.sinks.keyed import KeyedTable, create_table, open_table
 from playlake.sources import tables
 
 DEFAULT_BUCKETS = 16
@@ -19,35 +19,35 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.parsed_compact(filters.compact_rows(tables.event_csv_rows(spark, tables_dir)))
 
 
-def build_table(spark: SparkSession, tables_dir: str, table: str, out_dir: str | None = None,
-                buckets: int = DEFAULT_BUCKETS) -> str:
-    """Write one keyed query table and return its path."""
-    path = out_dir or scratch_dir(spark, table)
-    rows = keyed.keyed_rows(_parsed(spark, tables_dir), table)
-    key, clustering, _ = keyed.TABLES[table]
-    part = keyed.PARTITION_KEYS[table]
-    keyed_sink.write_keyed(rows, path, part, [c for c in key if c not in part], buckets)
-    return path
+def _create(parsed: DataFrame, table: str, path: str, buckets: int) -> KeyedTable:
+    return create_table(keyed.keyed_rows(parsed, table), path, keyed.PARTITION_KEYS[table], keyed.TABLES[table][1], keyed.APPLY_ORDER, buckets)
 
 
-def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
+def stored_table(spark: SparkSession, tables_dir: str, table: str, table_dir: str | None = None,
+                 buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+    """Open the query table stored in ``table_dir``; build it from the raw rows if there is none yet."""
+    path = table_dir or scratch_dir(spark, table)
+    return open_table(spark, path) or _create(_parsed(spark, tables_dir), table, path, buckets)
+
+
+def _rows(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     key, _, values = keyed.TABLES[table]
-    return keyed_sink.read_keyed(spark, path).select(*key, *values)
+    return stored_table(spark, tables_dir, table).rows().select(*key, *values)
 
 
 def plays_by_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What was played at each position of each session; last write wins per (session, item)."""
-    return _read(spark, build_table(spark, tables_dir, "plays_by_session"), "plays_by_session")
+    return _rows(spark, tables_dir, "plays_by_session")
 
 
 def plays_by_user_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's session playlist keyed by (user, session), clustered by item; last write wins."""
-    return _read(spark, build_table(spark, tables_dir, "plays_by_user_session"), "plays_by_user_session")
+    return _rows(spark, tables_dir, "plays_by_user_session")
 
 
 def listeners_by_song(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Who listened to each title, keyed by (song, user): repeat listens collapse to one row."""
-    return _read(spark, build_table(spark, tables_dir, "listeners_by_song"), "listeners_by_song")
+    return _rows(spark, tables_dir, "listeners_by_song")
 
 
 # DuckDB statements of the three tables.
@@ -93,8 +93,8 @@ def keyed_query_tables_load(spark: SparkSession, tables_dir: str, out_dir: str |
     counts = [compact.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit("compact_events").alias("table_name"), "row_count")]
     for t in keyed.TABLES:
-        path = build_table(spark, tables_dir, t, f"{out}/{t}", buckets)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+        stored = _create(parsed, t, f"{out}/{t}", buckets)
+        counts.append(stored.rows().agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(t).alias("table_name"), "row_count"))
     result = counts[0]
     for c in counts[1:]:
@@ -115,16 +115,33 @@ UNION ALL SELECT 'listeners_by_song', count(*) FROM (SELECT DISTINCT song, user_
 def keyed_table_layout(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Store the session table by hashed session id, sorted by item, and report each bucket directory."""
-    path = build_table(spark, tables_dir, "plays_by_session", out_dir, buckets)
-    return keyed_sink.layout_report(spark, path, ["session_id"], ["item_in_session"])
+    return stored_table(spark, tables_dir, "plays_by_session", out_dir, buckets).report()
+
+
+def merge_event_rows(rows: DataFrame, root: str) -> DataFrame:
+    """Merge newly arrived raw event rows into the three query tables stored under ``root``, and report the change.
+
+    Rows count as in the first load: compact rows only, the last in file and row order winning over stored and new ones.
+    """
+    spark = rows.sparkSession
+    parsed = checkpointed(keyed.parsed_compact(filters.compact_rows(rows)))
+    out = []
+    for name in keyed.TABLES:
+        table = open_table(spark, f"{root}/{name}")
+        if table is None:
+            raise FileNotFoundError(f"no query table at {root}/{name}")
+        before = table.rows().count()
+        inserted, replaced = table.merge(keyed.eligible_rows(parsed, name))
+        out.append((name, before, inserted, replaced, table.rows().count()))
+    return spark.createDataFrame(out, "table_name string, rows_before long, inserted long, replaced long, rows_after long")
 
 
 # ---- lookups -----------------------------------------------------------------------------------
 
 
 def session_item_lookup(spark: SparkSession, tables_dir: str, session_id: int | None = None,
-                        item_in_session: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Artist, song and length at one position of one session, read from the session table.
+                        item_in_session: int | None = None, table_dir: str | None = None) -> DataFrame:
+    """Artist, song and length at one position of one session, read from the session table stored in ``table_dir``.
 
     By default the key is that of the first compact row (in file and row order) whose key parses.
     """
@@ -135,9 +152,8 @@ def session_item_lookup(spark: SparkSession, tables_dir: str, session_id: int |
             session_id, item_in_session = -1, -1
         else:
             session_id, item_in_session = first["f"]["session_id"], first["f"]["item_in_session"]
-    path = build_table(spark, tables_dir, "plays_by_session", buckets=buckets)
-    return keyed_sink.lookup(spark, path, {"session_id": session_id}, buckets,
-                             {"item_in_session": item_in_session}).select(
+    table = stored_table(spark, tables_dir, "plays_by_session", table_dir)
+    return table.lookup(session_id=session_id, item_in_session=item_in_session).select(
         "session_id", "item_in_session", "artist", "song", "length")
 
 
@@ -149,19 +165,19 @@ SELECT t.* FROM t JOIN first_key USING (session_id, item_in_session)"""
 
 
 def user_session_playlist(spark: SparkSession, tables_dir: str, user_id: int = 42, session_id: int | None = None,
-                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """The songs one user heard in one session, with artist and name; order by item_in_session to show.
+                          table_dir: str | None = None) -> DataFrame:
+    """The songs one user heard in one session, from the table stored in ``table_dir``, with artist and name; order by item_in_session to show.
 
     By default the session is the user's lowest session id in the table.
     """
-    path = build_table(spark, tables_dir, "plays_by_user_session", buckets=buckets)
+    table = stored_table(spark, tables_dir, "plays_by_user_session", table_dir)
     if session_id is None:
         # The user's rows live in many buckets (the partition key includes the session), so this
         # default is found with one aggregate over the table.
-        row = keyed_sink.read_keyed(spark, path).where(F.col("user_id") == F.lit(user_id)).agg(
+        row = table.rows().where(F.col("user_id") == F.lit(user_id)).agg(
             F.min("session_id").alias("s")).first()
         session_id = row["s"] if row is not None and row["s"] is not None else -1
-    rows = keyed_sink.lookup(spark, path, {"user_id": user_id, "session_id": session_id}, buckets)
+    rows = table.lookup(user_id=user_id, session_id=session_id)
     return rows.select("item_in_session", "artist", "song", "first_name", "last_name").orderBy("item_in_session")
 
 
@@ -172,17 +188,17 @@ WHERE user_id = 42 ORDER BY item_in_session"""
 
 
 def song_listeners(spark: SparkSession, tables_dir: str, song: str | None = None,
-                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Every listener of one title, read from the song table.
+                   table_dir: str | None = None) -> DataFrame:
+    """Every listener of one title, read from the song table stored in ``table_dir``.
 
     By default the title with the most listeners, ties broken by the lowest text.
     """
-    path = build_table(spark, tables_dir, "listeners_by_song", buckets=buckets)
+    table = stored_table(spark, tables_dir, "listeners_by_song", table_dir)
     if song is None:
-        counts = keyed_sink.read_keyed(spark, path).groupBy("song").agg(F.count(F.lit(1)).alias("n"))
+        counts = table.rows().groupBy("song").agg(F.count(F.lit(1)).alias("n"))
         top = counts.orderBy(F.col("n").desc(), F.col("song").asc()).limit(1).first()
         song = top["song"] if top is not None else ""
-    rows = keyed_sink.lookup(spark, path, {"song": song}, buckets)
+    rows = table.lookup(song=song)
     return rows.select("user_id", "first_name", "last_name").orderBy("user_id")
 
 

@@ -70,15 +70,6 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/playlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python file APIs can use a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def checkpointed(df):
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage (reliable, survives executor loss)."""
     shared_root(df.sparkSession)

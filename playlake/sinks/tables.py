@@ -127,6 +127,7 @@ def replace_buckets(df: DataFrame, target: str) -> None:
     number = max((n for n, _ in _bucket_writes(spark, target).values()), default=-1) + 1
     folder = f"write={uuid.uuid4().hex}"
     df.write.partitionBy("bucket").parquet(f"{target}/{folder}")
-    rows = [(r["bucket"], number, folder) for r in df.select("bucket").distinct().collect()]
+    written = spark.read.schema(df.schema).parquet(f"{target}/{folder}").select("bucket").distinct()
+    rows = [(r["bucket"], number, folder) for r in written.collect()]
     spark.createDataFrame(rows, "bucket int, number long, folder string").coalesce(1).write.mode("append").parquet(
         f"{target}/_commits")

@@ -37,11 +37,6 @@ def scan_log_json(spark: SparkSession, root: str) -> DataFrame:
     return _with_source(df).select(*specs.PLAY_LOG_COLUMNS)
 
 
-def scan_json_glob(spark: SparkSession, glob: str) -> DataFrame:
-    """Files matching a path glob with an inferred schema (for exploring unfamiliar inputs)."""
-    return _with_source(spark.read.json(glob))
-
-
 def scan_event_csv(spark: SparkSession, root: str) -> DataFrame:
     """Rows of every ``*.csv`` file under ``root``, each file's header skipped, fields by position as text.
 

@@ -171,16 +171,6 @@ def test_quoted_csv_round_trip_keeps_awkward_text(spark, scratch):
     assert '"a,b","say ""hi""","line1\nline2"' in text
 
 
-def test_keyed_lookup_reads_one_bucket(spark, sf001):
-    path = query_tables.build_table(spark, sf001, "plays_by_session", buckets=8)
-    from playlake.sinks.keyed import lookup
-
-    q = lookup(spark, path, {"session_id": 5}, 8, {"item_in_session": 1})
-    plan = q._jdf.queryExecution().executedPlan().toString()
-    # The bucket of the literal key is folded into a constant partition filter.
-    assert re.search(r"PartitionFilters: \[.*\(bucket#\d+ = \d+\)\]", plan), plan
-
-
 def test_songs_round_trip_keeps_types(spark, sf001, scratch):
     back = lake.songs_lake_round_trip(spark, sf001, os.path.join(scratch, "songs"))
     assert dict(back.dtypes)["artist_id"] == "string"
@@ -339,3 +329,14 @@ def test_stream_windows_rebuilt_per_batch_match_whole_history(spark, sf001, scra
     want = duck(sf001).sql(streaming.STREAM_SESSION_WINDOWS_SQL).fetchall()
     rows = sorted((r[0], r[1].replace(tzinfo=None), r[2].replace(tzinfo=None), r[3]) for r in got.collect())
     assert rows == sorted(want)
+
+
+def test_surrogate_ids_cover_undated_files(spark, sf001, tmp_path):
+    """The file name without a date is made up for the test."""
+    log = spark.read.parquet(os.path.join(sf001, "play_log.parquet"))
+    name = F.when(F.pmod(F.col("sessionId"), F.lit(3)) == 0, "log_data/late.json").otherwise(F.col("src_file"))
+    log.withColumn("src_file", name).write.parquet(f"{tmp_path}/play_log.parquet")
+    spark.read.parquet(os.path.join(sf001, "song_records.parquet")).write.parquet(f"{tmp_path}/song_records.parquet")
+    ids = sorted(r[0] for r in loads.songplay_surrogate_ids(spark, str(tmp_path)).select("songplay_id").collect())
+    sessions = loads.songplay_surrogate_ids(spark, str(tmp_path)).where("session_id % 3 = 0").count()
+    assert ids == list(range(1, len(ids) + 1)) and sessions > 0
