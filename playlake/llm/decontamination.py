@@ -19,8 +19,9 @@ from playlake.sources.tables import read_table
 
 Q = 8
 EDIT_SHARE = 0.1
-MIN_BYTES = 48
+EDITED_BYTES = 48  # shorter passages are too common to tell a leak by anything but an exact match
 BLOCK_BYTES = 4 << 20
+MEETINGS = 1 << 22
 
 _PLAIN = bytes.maketrans(UPPER.encode() + ASCII_SPACE.encode() + b"\0", UPPER.lower().encode() + b" " * (len(ASCII_SPACE) + 1))
 _SLOTS = 24
@@ -74,6 +75,7 @@ class Passages:
         sizes = np.array([len(d) for d in self.data], dtype=np.int64)
         # No more edits than leave at least one shared q-gram.
         self.budget = np.minimum((sizes * EDIT_SHARE).astype(np.int64), np.maximum(sizes - Q, 0) // Q)
+        self.budget[sizes < EDITED_BYTES] = 0
         self.least = sizes - Q + 1 - Q * self.budget
         self.band = self.budget + 1
         grams = [_grams(d) for d in self.data]
@@ -99,11 +101,20 @@ class Passages:
         known[known == len(self.grams)] = 0
         same = self.grams[known] == grams[at] if len(self.grams) else np.zeros(0, dtype=bool)
         at, known = at[same], known[same]
-        count = self.count[known]
-        where = np.repeat(self.first[known] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        item = self.item[where]
-        band = (np.repeat(at, count) - self.offset[where]) // self.band[item] + (1 << 20)
-        band, shared = np.unique(item << 40 | band, return_counts=True)
+        # Repeats in the text meet all repeats in a passage, so they are counted in parts of a bounded size.
+        bands, shares = [], []
+        met = np.cumsum(self.count[known])
+        cuts = np.searchsorted(met, np.arange(0, (met[-1] if len(met) else 0) + MEETINGS, MEETINGS), side="right")
+        for low, high in zip(cuts[:-1], cuts[1:]):
+            count = self.count[known[low:high]]
+            where = np.repeat(self.first[known[low:high]] - np.cumsum(count) + count, count) + np.arange(count.sum())
+            item = self.item[where]
+            band = (np.repeat(at[low:high], count) - self.offset[where]) // self.band[item] + (1 << 20)
+            band, shared = np.unique(item << 40 | band, return_counts=True)
+            bands.append(band)
+            shares.append(shared)
+        band, place = np.unique(np.concatenate([*bands, np.empty(0, dtype=np.int64)]), return_inverse=True)
+        shared = np.bincount(place, weights=np.concatenate([*shares, np.empty(0)]), minlength=len(band)).astype(np.int64)
         following = np.r_[band[1:] == band[:-1] + 1, False]
         pairs = shared + np.where(following, np.r_[shared[1:], 0], 0)
         keys = band[pairs >= self.least[band >> 40]]
@@ -125,8 +136,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, start, end, edits) for every benchmark passage found in a document.
 
     Up to a tenth of a passage's bytes may be edited; case and the kind of white space don't count.
-    Passages under ``MIN_BYTES`` are too common to tell a leak and are left out, as are null ones. Offsets are in code
-    points. The benchmark is a stated set of queries: it is read in blocks of a bounded size, and
+    Passages under ``EDITED_BYTES`` must match exactly; those shorter than one q-gram and null ones are left out. Offsets
+    are in code points. The benchmark is a stated set of queries: it is read in blocks of a bounded size, and
     every block is searched in all documents. Repeated passages are reported once for each item_id.
     """
 
@@ -152,7 +163,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, item_id long, start long, end long, edits long")
 
     found, block, size = None, [], 0
-    asked = benchmark.select(F.col("item_id").cast("long"), "text").where(F.octet_length("text") >= MIN_BYTES).distinct()
+    asked = benchmark.select(F.col("item_id").cast("long"), "text").where(F.octet_length("text") >= Q).distinct()
     for item_id, text in asked.toLocalIterator():
         block.append((item_id, text))
         size += len(text)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from playlake.llm.texts import documents, slices
+from playlake.operators.spread import spread_join
 from playlake.session import checkpointed
 from playlake.sources.tables import read_table
 
@@ -27,6 +28,7 @@ DECLARED_RELIABLE = 0.9
 SUFFIX_RELIABLE = 0.8
 SMOOTHING = 10.0
 UNKNOWN = "und"
+UNNAMED = "mis"  # a language that no row names
 UNKNOWN_PRIOR = 1e-4
 _BITS = 16
 
@@ -66,13 +68,16 @@ class TextModel:
         return np.maximum(TEXT_WEIGHT * (sums - sums.max(axis=1, keepdims=True)), -MAX_EVIDENCE)
 
 
-def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> TextModel:
-    """Fit the text model on at most ``sample_rows`` rows of (text, lang), chosen by the hash of the text.
+def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, unnamed: bool = False) -> TextModel:
+    """Fit the text model on the rows of ``sample_rows`` different (text, lang), chosen by the hash of the text.
 
-    Every language of the sample becomes a class. Only trigram counts leave the tasks.
+    Every language of the sample becomes a class. With ``unnamed``, what several texts without a language have in
+    common becomes one more. Only trigram counts leave the tasks.
     """
-    sample = (labelled.select("text", "lang").where("text is not null and lang is not null")
-              .orderBy(F.xxhash64("text"), "lang").limit(sample_rows))
+    lang = F.coalesce("lang", F.lit(UNNAMED)) if unnamed else F.col("lang")
+    rows = labelled.select("text", lang.alias("lang"), F.xxhash64("text").alias("h")).where("text is not null and lang is not null")
+    last = rows.select("h", "lang").distinct().orderBy("h", "lang").limit(sample_rows).agg(F.max("h")).first()[0]
+    sample = rows.where(F.col("h") <= F.lit(last)).dropDuplicates(["h", "lang"]).select("text", "lang")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -81,6 +86,9 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> TextModel:
             grams, row = trigrams(batch.column("text").to_pylist())
             for lang in set(langs.tolist()):
                 of = np.bincount(grams[langs[row] == lang], minlength=1 << _BITS)
+                if lang == UNNAMED:  # each text counts once
+                    held = np.unique(row[langs[row] == lang] << _BITS | grams[langs[row] == lang])
+                    of = np.bincount(held & (1 << _BITS) - 1, minlength=1 << _BITS)
                 counts[lang] = counts.get(lang, 0) + of
         yield pa.RecordBatch.from_pydict({"lang": pa.array(list(counts), pa.string()),
                                           "counts": pa.array([c.tolist() for c in counts.values()], pa.list_(pa.int64()))})
@@ -88,6 +96,10 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> TextModel:
     total: dict[str, np.ndarray] = {}
     for lang, counts in sample.mapInArrow(run, "lang string, counts array<bigint>").collect():
         total[lang] = total.get(lang, 0) + np.array(counts)
+    if UNNAMED in total and not (total[UNNAMED] > 1).any():
+        del total[UNNAMED]
+    elif UNNAMED in total:  # what only one text has may be noise
+        total[UNNAMED] = np.where(total[UNNAMED] > 1, total[UNNAMED], 0)
     languages = sorted(total)
     return TextModel(languages, np.stack([total[x] for x in languages], axis=1) if languages else np.ones((1 << _BITS, 0)))
 
@@ -118,7 +130,8 @@ def identify(rows: DataFrame, model: TextModel) -> DataFrame:
     everywhere = F.array(*map(F.lit, scored.agg(counts).first()[0]))  # one number per language
     domains = scored.where("domain is not null").groupBy("domain").agg(counts.alias("domain_looks"))
     hosts = scored.where("host is not null").groupBy("host").agg(counts.alias("host_looks"))
-    joined = scored.withColumn("all_looks", everywhere).join(domains, "domain", "left").join(hosts, "host", "left")
+    joined = scored.withColumn("all_looks", everywhere)
+    joined = spread_join(spread_join(joined, domains, ["domain"], "left"), hosts, ["host"], "left")
 
     def smoothed(level: str, i: int, prior: Column) -> Column:
         others = [F.greatest(F.coalesce(F.col(level)[j] - F.col("looks")[j], F.lit(0.0)), F.lit(0.0)) for j in each]
@@ -161,8 +174,18 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 
 def without_language(docs: DataFrame) -> DataFrame:
-    """Ids of the documents whose text is in no language that the documents declare."""
-    return identify(document_evidence(docs), fit(docs)).where(F.col("language") == UNKNOWN).select("doc_id")
+    """Ids of the documents that look like noise.
+
+    A text is no noise if it resembles the texts of a language that documents declare, or other texts that declare
+    none. Nor is one that is mostly written in letters beyond A-Z, which may be the only one of its language. Without any
+    two texts to learn from, nothing is noise.
+    """
+    model = fit(docs, unnamed=True)
+    if model.languages == [UNKNOWN]:
+        return docs.select("doc_id").limit(0)
+    plain, letters = (F.length(F.regexp_replace("text", f"[^{kind}]", "")) for kind in ("A-Za-z", r"\p{L}"))
+    foreign = docs.select("doc_id", "text").where(plain * 2 < letters).select("doc_id")
+    return identify(document_evidence(docs), model).where(F.col("language") == UNKNOWN).select("doc_id").join(foreign, "doc_id", "left_anti")
 
 
 def language_report(spark: SparkSession, tables_dir: str) -> DataFrame:

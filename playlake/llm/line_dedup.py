@@ -1,7 +1,8 @@
 """Drop long lines that many documents share, keeping them in one document.
 
 Lines are normalised and hashed to 128 bits, documents are counted per hash, and only the positions of
-lines to drop travel back to their documents, so texts are shuffled once and no hash gathers its lines.
+lines to drop travel back to their documents, so texts are shuffled once and the copies of a very common line are
+dealt over several tasks.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.llm.texts import ASCII_SPACE, ascii_lower, documents, with_text
+from playlake.operators.spread import spread_join
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
@@ -40,13 +42,14 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: i
                .where(F.col("holders") >= min_documents).select("h1", "h2", "keeper"))
     lines = hashed(docs.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("position", "line"))
                    .where(F.length("line") >= min_chars).select("doc_id", "position", key(F.col("line")).alias("key")))
-    return (lines.join(holders, ["h1", "h2"]).where(F.col("doc_id") < F.col("keeper"))
+    return (spread_join(lines, holders, ["h1", "h2"], copies=8).where(F.col("doc_id") < F.col("keeper"))
             .groupBy("doc_id").agg(F.collect_set("position").alias("dropped")))
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
-                        min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``docs`` with shared lines removed from ``text``, plus ``n_lines`` (before) and ``n_dropped``.
+                        min_documents: int = MIN_DOCUMENTS, counts: tuple[str, str] | None = ("n_lines", "n_dropped")) -> DataFrame:
+    """``docs`` with shared lines removed from ``text``, plus two columns that ``counts`` names, replacing any of
+    these names: lines before, and dropped lines. With None only the text changes.
 
     A null or empty text is one empty line and stays as it is. ``doc_id`` is expected to be unique: each
     row counts as a document, and exact repeats of a row get the same result. Rows without a doc_id are
@@ -58,9 +61,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
     text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
     joined = docs.join(dropped.withColumnRenamed("dropped", "_dropped"), "doc_id", "left")
-    out = joined.withColumns({"n_lines": F.size(lines).cast("long"),
-                              "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long")})
-    return with_text(out, text).drop("_dropped")
+    if counts:
+        joined = joined.withColumns({counts[0]: F.size(lines).cast("long"),
+                                     counts[1]: F.coalesce(F.size("_dropped"), F.lit(0)).cast("long")})
+    return with_text(joined, text).drop("_dropped")
 
 
 def line_report(spark: SparkSession, tables_dir: str) -> DataFrame:

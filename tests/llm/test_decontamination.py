@@ -1,6 +1,7 @@
 """Passage search against planted, edited passages. All texts are made up for the tests."""
 
 import random
+import tracemalloc
 
 from playlake.llm import decontamination as dc
 
@@ -59,3 +60,19 @@ def test_odd_rows(spark):
     assert got == sorted((d, i, 0, len(passage)) for d in (3, 3, 0) for i in (1, 4))
     assert dc.find_passages(docs, items.limit(0)).count() == 0
     assert dc.find_passages(docs.limit(0), items).count() == 0
+
+
+def test_short_passages_match_exactly(spark):
+    items = spark.createDataFrame([(1, "Zq-17 blue"), (2, "tiny"), (3, "an answer of some thirty bytes")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "so it was zq-17 BLUE again"), (2, "so it was zq-17 blux again"), (3, "tiny"), (4, "an answer of some thirtx bytes")],
+                                 "doc_id long, text string")
+    assert [tuple(r) for r in dc.find_passages(docs, items).collect()] == [(1, 1, 10, 20, 0)]
+
+
+def test_repetitive_text_in_bounded_memory():
+    dashes = dc.Passages([(1, "A rule: " + "-" * 120), (2, "-" * 60)])
+    tracemalloc.start()
+    found = dashes.search(b"x" * 50 + b"-" * 300_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert any(item == 1 for item, *_ in found) and peak < 600e6
