@@ -22,13 +22,13 @@ from playlake.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language."""
+    """Drop documents that look like noise; those in a language nobody has named stay."""
     return docs.join(without_language(docs), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop long lines that five or more documents share, keeping them in one."""
-    return drop_repeated_lines(docs).select(docs.columns)
+    return drop_repeated_lines(docs, counts=None).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
