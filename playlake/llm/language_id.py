@@ -77,7 +77,7 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, unnamed: bool = Fal
     lang = F.coalesce("lang", F.lit(UNNAMED)) if unnamed else F.col("lang")
     rows = labelled.select("text", lang.alias("lang"), F.xxhash64("text").alias("h")).where("text is not null and lang is not null")
     last = rows.select("h", "lang").distinct().orderBy("h", "lang").limit(sample_rows).agg(F.max("h")).first()[0]
-    sample = rows.where(F.col("h") <= F.lit(last)).dropDuplicates(["h", "lang"]).select("text", "lang")
+    sample = rows.where(F.col("h") <= F.lit(last)).dropDuplicates(["h", "lang"]).select("text", "lang").repartition(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
