@@ -29,6 +29,7 @@ KINDS = ("email", "ip", "card", "phone")
 WORD = r"[\p{L}\p{N}]+"
 PART = r"(?s).{1,2000}[\p{L}\p{N}]*+"  # cuts a text between words, so that long ones are searched in linear time
 MIN_WORD_CHARS = 3
+SHORT_NAMES = r"^(?:\p{IsHan}|\p{IsHangul}|\p{IsHiragana}|\p{IsKatakana}){2}$"  # scripts in which two characters make a name
 PRIOR_TEXTS = 6
 GENERALISE = 0.6
 REMOVE = 0.85
@@ -108,9 +109,10 @@ def disclosing_words(texts: DataFrame, found: DataFrame) -> DataFrame:
     # can't reach the threshold. Leaving it out early changes no result.
     reach = F.col("n_value") * F.pow(usual, F.lit(GENERALISE - 1)) * 1.000001
     most = holders.agg(F.max(reach)).first()[0] or 0.0
-    terms = (texts.select(F.explode(_terms(F.col("text"))).alias("term")).where(F.length("term") >= MIN_WORD_CHARS)
+    long_enough = (F.length("term") >= MIN_WORD_CHARS) | ((F.length("term") == 2) & F.col("term").rlike(SHORT_NAMES))
+    terms = (texts.select(F.explode(_terms(F.col("text"))).alias("term")).where(long_enough)
              .groupBy("term").agg(F.count("*").alias("n_term")).where(F.col("n_term") <= most))
-    words = found.select("h1", "h2", F.explode(_terms(F.col("text"))).alias("term")).where(F.length("term") >= MIN_WORD_CHARS)
+    words = found.select("h1", "h2", F.explode(_terms(F.col("text"))).alias("term")).where(long_enough)
     met = checkpointed(words.join(terms, "term").join(holders, ["h1", "h2"]).where(F.col("n_term") <= reach))
     prior = PRIOR_TEXTS * F.col("both") / F.col("texts")
     shared = F.log2((F.col("both") + prior * usual) / (F.col("n_term") + prior) / usual)

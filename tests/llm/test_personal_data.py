@@ -105,3 +105,12 @@ def test_words_far_from_the_value_are_judged(spark):
     assert [s.value for s in got[400].spans] == ["one@mail.test", "two@mail.test", "zorblax", "quibnar"]
     assert all(rows[400][1][s.start:s.end].lower() == s.value for s in got[400].spans)
     assert got[400].clean_text == f"[GENERAL] {far}é [EMAIL] [EMAIL] {far}[GENERAL]" and not got[0].spans
+
+
+def test_names_of_two_characters_are_judged(spark):
+    """The names and addresses are made up for the test."""
+    rows = [(i, f"the usual words of number {i % 7}") for i in range(400)]
+    rows += [(400, "the usual words of 李明 one@mail.test"), (401, "the usual words of 민준 two@mail.test")]
+    got = {r.doc_id: r for r in sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [s.value for s in got[400].spans] == ["one@mail.test", "李明"] and [s.value for s in got[401].spans] == ["two@mail.test", "민준"]
+    assert got[400].clean_text == "the usual words of [GENERAL] [EMAIL]" and not got[0].spans
