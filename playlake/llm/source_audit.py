@@ -91,7 +91,7 @@ def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFram
     is a document. A null text, lang or source counts as empty, and other columns play no part.
     """
     texts = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    blocks = stored(texts.mapInArrow(_pack, _BLOCK), "chunks")
+    blocks = stored(texts.mapInArrow(_pack, _BLOCK), "chunks", rows_at_once=1)
     held = blocks.select(F.col("block").alias("of"), F.posexplode(F.arrays_zip("chunks", "holders")).alias("place", "held")).select(
         "of", "place", F.col("held.chunks").alias("chunk"), F.col("held.holders").alias("holders"))
     chunks = held.groupBy("chunk").agg(F.sum("holders").alias("holders"))

@@ -3,10 +3,13 @@
 import os
 import re
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 
+from playlake.llm import source_audit
 from playlake.llm.source_audit import divergence, divergence_report, term_counts
+from playlake.llm.texts import stored
 
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -63,3 +66,23 @@ def test_odd_rows(spark):
     found = divergence(docs, 2, 1).collect()
     assert len(found) == len({tuple(r) for r in found}) and {tuple(r) for r in found} == plain(rows, 2, 1)
     assert divergence(docs.limit(0)).count() == 0
+
+
+def test_blocks_are_read_one_at_a_time(spark, monkeypatch):
+    """A block of documents takes megabytes, so a task must not need to hold all blocks of a file."""
+    tables = {}
+
+    def keep(df, name, **options):
+        tables[name] = stored(df, name, **options)
+        return tables[name]
+
+    monkeypatch.setattr(source_audit, "stored", keep)
+    docs = spark.createDataFrame([("en", "a", f"word{i} and more") for i in range(8)], "lang string, source string, text string").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        assert term_counts(docs, 1).count() > 0
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    files = [pq.ParquetFile(urlparse(f).path) for f in tables["chunks"].inputFiles()]
+    assert sum(f.metadata.num_rows for f in files) == 8
+    assert all(f.metadata.row_group(i).num_rows == 1 for f in files for i in range(f.num_row_groups))
