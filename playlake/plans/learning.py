@@ -6,13 +6,15 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.parsing import digits_int
 from playlake.functions.timeparts import event_date
 from playlake.operators import ids
+from playlake.operators.ranking import best_unknown
 from playlake.plans import facts, reports
+from playlake.session import checkpointed
 
 CHURN_PAGE = "Cancellation Confirmed"
 # Pages whose use per session describes how a listener engages.
@@ -102,7 +104,7 @@ TOP_K = 10
 def play_counts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Implicit feedback: plays per (listener, catalogue song) over the first-match fact, and the songs' item numbers."""
     fact = facts.first_match_fact(spark, tables_dir).where(F.col("user_id").isNotNull() & F.col("song_id").isNotNull())
-    counts = fact.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays"))
+    counts = checkpointed(fact.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays")))
     # ALS needs integer item ids: a dense index per song, from a grouped ranking over distinct songs.
     songs = counts.select("song_id").distinct()
     index = ids.dense_ids(songs, ["song_id"], "item", start=-1).withColumn("item", F.col("item").cast("int"))
@@ -110,32 +112,16 @@ def play_counts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
 
 
 def song_recommendations(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
-    """Top ``k`` catalogue songs per listener that the listener has not played, from implicit ALS.
-
-    A listener who played ``n`` songs needs at most ``k + n`` ranked candidates for ``k`` unplayed
-    ones to remain. Listeners are grouped into tiers by ``n`` (powers of two) and each tier asks
-    for ``k + 2^tier`` candidates, so the candidates stay proportional to each listener's own
-    history instead of the most active listener's.
-    """
+    """Top ``k`` catalogue songs per listener that the listener has not played, from implicit ALS."""
     counts, index = play_counts(spark, tables_dir)
-    counts = counts.cache()
+    counts, index = checkpointed(counts), checkpointed(index)
+    if counts.isEmpty():
+        return spark.createDataFrame([], "user_id int, rank int, song_id string, score double")
     als = ALS(rank=RANK, implicitPrefs=True, userCol="user_id", itemCol="item", ratingCol="plays", alpha=10.0,
               regParam=0.05, maxIter=10, seed=7, coldStartStrategy="drop", nonnegative=True)
     model = als.fit(counts)
-    per_user = counts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).withColumn(
-        "tier", F.ceil(F.log2(F.col("n") + 1)).cast("int"))
-    # At most one value per power of two of the largest history: a small, bounded list.
-    tiers = sorted(r[0] for r in per_user.select("tier").distinct().collect())
-    recs = None
-    for t in tiers:
-        subset = per_user.where(F.col("tier") == F.lit(t)).select("user_id")
-        part = model.recommendForUserSubset(subset, k + 2 ** t)
-        recs = part if recs is None else recs.unionByName(part)
-    if recs is None:
-        return spark.createDataFrame([], "user_id int, rank int, song_id string, score double")
-    recs = recs.select("user_id", F.explode("recommendations").alias("r")).select(
-        "user_id", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
-    unplayed = recs.join(counts.select("user_id", "item"), ["user_id", "item"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item"))
-    top = unplayed.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return top.join(index, "item").select("user_id", "rank", "song_id", F.col("score").cast("double"))
+    played = counts.groupBy("user_id").agg(F.collect_list("item").alias("known"))
+    listeners = model.userFactors.withColumnRenamed("id", "user_id").join(played, "user_id")
+    top = best_unknown(listeners.withColumnRenamed("user_id", "id"), model.itemFactors, k)
+    return top.withColumnRenamed("id", "user_id").join(index, "item").select(
+        "user_id", "rank", "song_id", F.col("score").cast("double"))
