@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.parsing import is_play
 from playlake.functions.timeparts import event_date
+from playlake.operators.ids import dense_ids
 from playlake.operators.sequence import position_block, with_next
 from playlake.plans import reports
 from playlake.session import checkpointed
@@ -15,7 +16,7 @@ from playlake.sources import tables
 DAMPING = 0.85
 TOLERANCE = 1e-12
 MAX_ITERATIONS = 1000
-CHECKPOINT_EVERY = 10
+CHECKPOINT_EVERY = 3  # a step reads the last one twice, so plans double with each
 
 
 def moves(plays: DataFrame, graph: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -36,74 +37,45 @@ def artist_transitions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
 
 def rank_nodes(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol: float = TOLERANCE,
                max_iter: int = MAX_ITERATIONS) -> DataFrame:
-    """Stationary scores of the damped walk; dangling nodes spread their score evenly. Scores sum to 1.
-
-    Each step joins the scores to the edges and sums per target node (a shuffle of one row per
-    edge); only two scalars per step (total change, dangling mass) go to the driver. Lineage is
-    cut with a reliable checkpoint every few steps.
-    """
-    spark = nodes.sparkSession
-    n = nodes.count()
-    if n == 0:
-        return nodes.select(F.col("artist"), F.lit(0.0).alias("score"))
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    probs = checkpointed(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
-    dangling = nodes.join(out_w.select(F.col("src").alias("artist")), "artist", "left_anti").select(
-        "artist", F.lit(True).alias("dangling"))
-    base = checkpointed(nodes.join(dangling, "artist", "left").select(
-        "artist", F.coalesce("dangling", F.lit(False)).alias("dangling")))
-    scores = checkpointed(base.select("artist", "dangling", F.lit(1.0 / n).alias("score")))
-    d_mass = scores.where("dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
-    for i in range(max_iter):
-        flow = probs.join(scores.select(F.col("artist").alias("src"), "score"), "src").groupBy(
-            F.col("dst").alias("artist")).agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
-        new = base.join(flow, "artist", "left").select(
-            "artist", "dangling",
-            (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(d_mass / n)))
-            .alias("score"))
-        new = checkpointed(new) if (i + 1) % CHECKPOINT_EVERY == 0 else new.cache()
-        stats = new.join(scores.select("artist", F.col("score").alias("old")), "artist").agg(
-            F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"),
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)).alias("d")).first()
-        scores.unpersist()
-        scores, d_mass = new, stats["d"]
-        if stats["delta"] < tol:
-            break
-    else:
-        raise RuntimeError(f"scores still change by {stats['delta']} after {max_iter} steps")
-    return scores.select("artist", "score")
+    """Stationary scores of the damped walk over one graph, see :func:`rank_each_graph`."""
+    whole = F.lit(0).alias("_graph")
+    return rank_each_graph(nodes.select("*", whole), edges.select("*", whole), "_graph", damping, tol, max_iter).select("artist", "score")
 
 
 def rank_each_graph(nodes: DataFrame, edges: DataFrame, graph: str, damping: float = DAMPING,
-               tol: float = TOLERANCE, max_iter: int = MAX_ITERATIONS) -> DataFrame:
+                    tol: float = TOLERANCE, max_iter: int = MAX_ITERATIONS) -> DataFrame:
     """Stationary scores of the damped walk; dangling nodes spread their score evenly. Scores sum to 1.
 
-    With a ``graph`` column, each of its values has a graph of its own, and all advance together until the last
-    has settled. Each step joins the scores to the edges and sums per target node (a shuffle of one row per
-    edge); only two numbers per graph and step (total change, dangling mass) go to the driver. Lineage is
-    cut with a reliable checkpoint every few steps.
+    Each value of the ``graph`` column has a graph of its own, and all advance together until the last has settled.
+    Edges and scores are numbered and stay where they are, dealt by node. A step moves only what changed: the last
+    change of each score, passed along the edges and summed per target. Changes too small to matter, together
+    under a thousandth of ``tol``, are not passed on, so settled parts of a graph cost nothing more. Two numbers per graph and
+    step (total change, dangling mass) go to the driver. Lineage is cut with a reliable checkpoint every few steps.
     """
-    name = graph
-    out_w = edges.groupBy(name, "src").agg(F.sum("w").alias("out_weight"))
-    probs = checkpointed(edges.join(out_w, [name, "src"]).select(
-        name, "src", "dst", (F.col("w") / F.col("out_weight")).alias("p")))
-    leaving = out_w.select(name, F.col("src").alias("artist"), F.lit(False).alias("dangling"))
-    sizes = nodes.groupBy(name).agg(F.count(F.lit(1)).alias("n"))
-    base = checkpointed(nodes.join(leaving, [name, "artist"], "left").join(sizes, name).select(
-        name, "artist", "n", F.coalesce("dangling", F.lit(True)).alias("dangling")))
-    scores = checkpointed(base.withColumn("score", 1 / F.col("n")))
-    lost = F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)).alias("lost")
-    stats = scores.groupBy(name).agg(lost).collect()
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = checkpointed(dense_ids(nodes, [graph, "artist"], "node"))
+    ends = [numbered.select(graph, F.col("artist").alias(end), F.col("node").alias(f"{end}_node")) for end in ("src", "dst")]
+    out_w = edges.groupBy(graph, "src").agg(F.sum("w").alias("out_weight"))
+    probs = checkpointed(edges.join(out_w, [graph, "src"]).join(ends[0], [graph, "src"]).join(ends[1], [graph, "dst"]).select(
+        F.col("src_node").alias("node"), "dst_node", (F.col("w") / F.col("out_weight")).alias("p"))).repartition(parts, "node").persist()
+    leaving = probs.select("node", F.lit(False).alias("dangling")).distinct()
+    sizes = numbered.groupBy(graph).agg(F.count(F.lit(1)).alias("n"))
+    start = checkpointed(numbered.join(leaving, "node", "left").join(sizes, graph).select(
+        "node", graph, "n", F.coalesce("dangling", F.lit(True)).alias("dangling"), (1 / F.col("n")).alias("score")))
+    scores = start.withColumn("change", F.col("score")).repartition(parts, "node").persist()
+    lost = F.coalesce(F.sum(F.when(F.col("dangling"), F.col("change"))), F.lit(0.0)).alias("lost")
+    stats = scores.groupBy(graph).agg(lost).collect()
     for i in range(max_iter if stats else 0):
-        spread = F.create_map(*(F.lit(x) for r in stats for x in (r[name], r["lost"])))[F.col(name)]
-        flow = probs.join(scores.select(name, F.col("artist").alias("src"), "score"), [name, "src"]).groupBy(
-            name, F.col("dst").alias("artist")).agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
-        new = base.join(flow, [name, "artist"], "left").select(
-            name, "artist", "n", "dangling",
-            ((1 - damping) / F.col("n") + damping * (F.coalesce("inflow", F.lit(0.0)) + spread / F.col("n"))).alias("score"))
-        new = checkpointed(new) if (i + 1) % CHECKPOINT_EVERY == 0 else new.cache()
-        stats = new.join(scores.select(name, "artist", F.col("score").alias("old")), [name, "artist"]).groupBy(name).agg(
-            F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"), lost).collect()
+        spread = F.create_map(*(F.lit(x) for r in stats for x in (r[graph], r["lost"])))[F.col(graph)]
+        moved = scores.where(F.abs("change") * F.col("n") > tol / 1000).select("node", "change")
+        flow = probs.join(moved, "node").groupBy(F.col("dst_node").alias("node")).agg(F.sum(F.col("change") * F.col("p")).alias("inflow"))
+        change = damping * (F.coalesce("inflow", F.lit(0.0)) + spread / F.col("n"))
+        if i == 0:
+            change = (1 - damping) / F.col("n") + change - F.col("score")
+        new = scores.drop("change").join(flow, "node", "left").withColumn("change", change).select(
+            "node", graph, "n", "dangling", (F.col("score") + F.col("change")).alias("score"), "change")
+        new = (checkpointed(new).repartition(parts, "node") if (i + 1) % CHECKPOINT_EVERY == 0 else new).persist()
+        stats = new.groupBy(graph).agg(F.sum(F.abs("change")).alias("delta"), lost).collect()
         scores.unpersist()
         scores = new
         delta = max(r["delta"] for r in stats)
@@ -112,7 +84,8 @@ def rank_each_graph(nodes: DataFrame, edges: DataFrame, graph: str, damping: flo
     else:
         if stats:
             raise RuntimeError(f"scores still change by {delta} after {max_iter} steps")
-    return scores.select(graph, "artist", "score")
+    probs.unpersist()
+    return numbered.join(scores.select("node", "score"), "node").select(graph, "artist", "score")
 
 
 def artist_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
