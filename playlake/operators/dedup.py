@@ -5,17 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.operators.sequence import position_block
+
 EVENT_KEY = ["sessionId", "itemInSession"]
+BLOCK = "_event_block"
+
+
+def by_session(events: DataFrame) -> DataFrame:
+    """Events dealt by session, long ones in blocks of positions, with the block in column ``BLOCK``.
+
+    All copies of an event meet in one task, so grouping by columns that hold ``EVENT_KEY`` and ``BLOCK`` moves no row
+    again. The rows of a session are much alike: together they pack better than rows dealt by all their columns.
+    """
+    return events.withColumn(BLOCK, position_block()).repartition("sessionId", BLOCK)
+
+
+def distinct_rows(events: DataFrame) -> DataFrame:
+    """Each distinct event row once (NULL equal to NULL)."""
+    return by_session(events).distinct().drop(BLOCK)
 
 
 def with_copies(df: DataFrame, columns: list[str] | None = None, name: str = "copies") -> DataFrame:
     """One row per distinct row (NULL equal to NULL) with the number of times it occurs.
 
-    A hash aggregate with a map-side partial count, so a heavily repeated row is combined before
-    the shuffle instead of landing whole in one task.
+    Whole events are dealt by session first, see :func:`by_session`; no task then holds the distinct rows of all it has
+    read. Other rows are counted before the shuffle and again after it.
     """
     cols = columns or df.columns
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
+    count = F.count(F.lit(1)).alias(name)
+    if set(EVENT_KEY) <= set(cols):
+        return by_session(df).groupBy(*cols, BLOCK).agg(count).drop(BLOCK)
+    return df.groupBy(*cols).agg(count)
 
 
 def distinct_events(events: DataFrame, columns: list[str]) -> DataFrame:
