@@ -96,8 +96,8 @@ def _row_rules() -> list:
 def play_log_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count rule failures over the activity log, quarantine failing rows, pass the rest on unchanged.
 
-    Whole-row repeats within a file are found by grouping on every column (combined map-side), so
-    a row repeated very many times is counted, not gathered. Each group's first copy is judged by
+    Whole-row repeats within a file are found by grouping on every column, so a row repeated very many
+    times is counted, not gathered. Each group's first copy is judged by
     the row rules; its further copies also fail ``repeat_in_file``. The quarantine table holds one
     line per distinct failing row and rule with a ``copies`` count.
     """
