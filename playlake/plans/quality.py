@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlake import specs
@@ -167,17 +167,20 @@ UNION ALL SELECT 'artist', artist_id, count(*), CAST(sum(n) AS BIGINT) FROM av G
 
 
 def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per log file: rows, whole-row repeats inside it, distinct events, and events also in another file."""
+    """Per log file: rows, whole-row repeats inside it, distinct events, and events also in another file.
+
+    Rows are dealt by session once; copies, events and the files of an event are then counted where they lie.
+    """
     log = tables.play_log(spark, tables_dir)
-    per_file = dedup.with_copies(log, name="_n").groupBy("src_file").agg(
-        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("_distinct"))
-    pairs = log.select("src_file", *dedup.EVENT_KEY).distinct()
-    files_per_event = pairs.groupBy(*dedup.EVENT_KEY).agg(F.count(F.lit(1)).alias("_files"))
-    events = pairs.join(files_per_event, dedup.EVENT_KEY).groupBy("src_file").agg(
-        F.count(F.lit(1)).alias("events"), F.count_if(F.col("_files") > 1).alias("seen_elsewhere"))
-    return per_file.join(events, "src_file").select(
-        "src_file", F.col("rows").cast("long"), (F.col("rows") - F.col("_distinct")).cast("long").alias("repeats"),
-        "events", "seen_elsewhere")
+    whole = dedup.by_session(log).groupBy(*log.columns, dedup.BLOCK).agg(F.count(F.lit(1)).alias("_n"))
+    event = [*dedup.EVENT_KEY, dedup.BLOCK]
+    pairs = whole.groupBy("src_file", *event).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+    pairs = pairs.withColumn("_files", F.count(F.lit(1)).over(Window.partitionBy(*event)))
+    known = F.col("sessionId").isNotNull() & F.col("itemInSession").isNotNull()
+    per_file = pairs.where(F.col("src_file").isNotNull()).groupBy("src_file").agg(
+        F.sum("_rows").alias("rows"), (F.sum("_rows") - F.sum("_distinct")).alias("repeats"),
+        F.count_if(known).alias("events"), F.count_if(known & (F.col("_files") > 1)).alias("seen_elsewhere"))
+    return per_file.where(F.col("events") > 0)
 
 
 REDELIVERY_REPORT_SQL = """WITH pairs AS (SELECT DISTINCT src_file, sessionId, itemInSession FROM play_log),

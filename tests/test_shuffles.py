@@ -3,6 +3,7 @@
 import re
 
 from playlake.operators.dedup import distinct_rows, with_copies
+from playlake.plans import quality
 from playlake.sources import tables
 
 
@@ -20,3 +21,8 @@ def test_event_copies_meet_by_session(spark, sf001):
     for df in (with_copies(log), distinct_rows(log)):
         [(_, dealt)] = _moved(df)
         assert dealt.startswith("hashpartitioning(sessionId")
+
+
+def test_redelivery_report_moves_rows_once(spark, sf001):
+    rows, per_file = sorted(_moved(quality.redelivery_report(spark, sf001)), key=lambda m: -len(m[0]))
+    assert "userAgent" in rows[0] and "sessionId" not in per_file[0]
