@@ -3,6 +3,7 @@
 import re
 
 from playlake.operators.dedup import distinct_rows, with_copies
+from playlake.operators.spread import RUN_ROWS, copy_number
 from playlake.plans import quality
 from playlake.sources import tables
 
@@ -26,3 +27,9 @@ def test_event_copies_meet_by_session(spark, sf001):
 def test_redelivery_report_moves_rows_once(spark, sf001):
     rows, per_file = sorted(_moved(quality.redelivery_report(spark, sf001)), key=lambda m: -len(m[0]))
     assert "userAgent" in rows[0] and "sessionId" not in per_file[0]
+
+
+def test_neighbouring_rows_meet_the_same_copy(spark):
+    rows = spark.range(0, 4 * RUN_ROWS, 1, 1).select("id", copy_number(32).alias("copy")).collect()
+    assert [len({r["copy"] for r in rows[i:i + RUN_ROWS]}) for i in range(0, len(rows), RUN_ROWS)] == [1] * 4
+    assert len({r["copy"] for r in rows}) == 4
