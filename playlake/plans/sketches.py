@@ -10,18 +10,22 @@ from playlake.operators import filters
 from playlake.plans import reports
 from playlake.sources import tables
 
-# Relative standard deviation of the HyperLogLog++ sketches: 1%, so a 5% error is five deviations.
-LISTENERS_RSD = 0.01
+# A sketch of 2 ** 14 registers has a relative standard deviation under 1%, so a 5% error is five deviations.
+LISTENERS_LOG_REGISTERS = 14
 # Rank accuracy of the quantile sketch: 1 / 10000 of the sessions.
 QUANTILE_ACCURACY = 10000
 HEAVY_SHARE = 0.001
 
 
 def approx_listeners_per_song(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct listeners of every reported (song, artist), HyperLogLog++ per group."""
+    """Estimated distinct listeners of every reported (song, artist), a HyperLogLog sketch per group.
+
+    The sketch of a song with few listeners is a short list of them; only popular songs take all registers.
+    """
     plays = filters.plays_with_song_and_artist(tables.play_log(spark, tables_dir))
+    sketch = F.hll_sketch_agg(digits_int("userId"), F.lit(LISTENERS_LOG_REGISTERS))
     return plays.groupBy("song", "artist").agg(
-        F.approx_count_distinct(digits_int("userId"), LISTENERS_RSD).cast("double").alias("listeners_estimate"))
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("listeners_estimate"))
 
 
 APPROX_LISTENERS_EXACT_SQL = """SELECT song, artist,

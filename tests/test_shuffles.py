@@ -4,7 +4,7 @@ import re
 
 from playlake.operators.dedup import distinct_rows, with_copies
 from playlake.operators.spread import RUN_ROWS, copy_number
-from playlake.plans import quality
+from playlake.plans import quality, sketches
 from playlake.sources import tables
 
 
@@ -29,6 +29,11 @@ def test_redelivery_report_moves_rows_once(spark, sf001):
     assert "userAgent" in rows[0] and "sessionId" not in per_file[0]
 
 
+def test_listener_sketches_are_no_fixed_registers(spark, sf001):
+    plan = _plan(sketches.approx_listeners_per_song(spark, sf001))
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
+
+
 def test_neighbouring_rows_meet_the_same_copy(spark):
     rows = spark.range(0, 4 * RUN_ROWS, 1, 1).select("id", copy_number(32).alias("copy")).collect()
     assert [len({r["copy"] for r in rows[i:i + RUN_ROWS]}) for i in range(0, len(rows), RUN_ROWS)] == [1] * 4
