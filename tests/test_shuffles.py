@@ -3,6 +3,7 @@
 import re
 
 from playlake.operators.dedup import distinct_rows, with_copies
+from playlake.operators.near_text import near_pairs
 from playlake.operators.spread import RUN_ROWS, copy_number
 from playlake.plans import quality, sketches
 from playlake.sources import tables
@@ -34,6 +35,15 @@ def test_listener_sketches_are_no_fixed_registers(spark, sf001):
     assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
 
 
+def test_keys_of_near_texts_travel_without_the_texts(spark):
+    left = spark.createDataFrame([("Blue Rivr", "Ann Lee")], "a string, b string")
+    right = spark.createDataFrame([("Blue River", "Ann Lee")], "x string, y string")
+    near = near_pairs(left, right.hint("merge"), ("a", "b"), ("x", "y"))
+    by_key = [columns for columns, dealt in _moved(near) if dealt.startswith("hashpartitioning(_key")]
+    assert by_key and not any(re.search(r"\b[abxy]#", columns) for columns in by_key)
+    assert [tuple(r) for r in near.collect()] == [("Blue Rivr", "Ann Lee", "Blue River", "Ann Lee", 1)]
+
+
 def test_neighbouring_rows_meet_the_same_copy(spark):
     rows = spark.range(0, 4 * RUN_ROWS, 1, 1).select("id", copy_number(32).alias("copy")).collect()
     assert [len({r["copy"] for r in rows[i:i + RUN_ROWS]}) for i in range(0, len(rows), RUN_ROWS)] == [1] * 4
