@@ -5,7 +5,7 @@ import re
 from playlake.operators.dedup import distinct_rows, with_copies
 from playlake.operators.near_text import near_pairs
 from playlake.operators.spread import RUN_ROWS, copy_number
-from playlake.plans import quality, sketches
+from playlake.plans import facts, quality, sketches
 from playlake.sources import tables
 
 
@@ -48,3 +48,8 @@ def test_neighbouring_rows_meet_the_same_copy(spark):
     rows = spark.range(0, 4 * RUN_ROWS, 1, 1).select("id", copy_number(32).alias("copy")).collect()
     assert [len({r["copy"] for r in rows[i:i + RUN_ROWS]}) for i in range(0, len(rows), RUN_ROWS)] == [1] * 4
     assert len({r["copy"] for r in rows}) == 4
+
+
+def test_title_fact_shapes_plays_before_the_join(spark, sf001):
+    plan = facts.songplays_title_only(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("date_format")
