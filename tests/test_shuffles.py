@@ -2,6 +2,7 @@
 
 import re
 
+from playlake.operators import joins
 from playlake.operators.dedup import distinct_rows, with_copies
 from playlake.operators.near_text import near_pairs
 from playlake.operators.spread import RUN_ROWS, copy_number
@@ -53,3 +54,13 @@ def test_neighbouring_rows_meet_the_same_copy(spark):
 def test_title_fact_shapes_plays_before_the_join(spark, sf001):
     plan = facts.songplays_title_only(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.index("date_format")
+
+
+def test_three_key_join_moves_no_texts(spark):
+    plays = spark.createDataFrame([("a,1", "b", 3.9, 1), ("a", "1,b", 3.0, 2), ("a", None, 3.0, 3)], "song string, artist string, length double, id int")
+    songs = spark.createDataFrame([("a,1", "b", 3.2, "S1", "A1"), ("a,1", "b", 4.0, "S2", "A1"), ("a", None, 3.0, "S3", "A2")],
+                                  "title string, artist_name string, duration double, song_id string, artist_id string")
+    joined = joins.join_three_key_whole_seconds(plays, songs.hint("merge")).select("id", "song_id", "artist_id")
+    sent = [columns for columns, _ in _moved(joined)]
+    assert len(sent) == 2 and not any(re.search(r"\b(song|artist|title|artist_name)#", columns) for columns in sent)
+    assert sorted(tuple(r) for r in joined.collect()) == [(1, "S1", "A1"), (2, None, None), (3, None, None)]
