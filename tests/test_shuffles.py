@@ -2,12 +2,14 @@
 
 import re
 
+from playlake import specs
 from playlake.operators import joins
 from playlake.operators.dedup import distinct_rows, with_copies
 from playlake.operators.near_text import near_pairs
 from playlake.operators.spread import RUN_ROWS, copy_number
 from playlake.plans import facts, quality, sketches
 from playlake.sources import tables
+from playlake.streaming import jobs
 
 
 def _plan(df) -> str:
@@ -64,3 +66,12 @@ def test_three_key_join_moves_no_texts(spark):
     sent = [columns for columns, _ in _moved(joined)]
     assert len(sent) == 2 and not any(re.search(r"\b(song|artist|title|artist_name)#", columns) for columns in sent)
     assert sorted(tuple(r) for r in joined.collect()) == [(1, "S1", "A1"), (2, None, None), (3, None, None)]
+
+
+def test_streamed_events_are_dealt_before_they_are_gathered(spark, sf001, monkeypatch):
+    streams = []
+    monkeypatch.setattr(jobs, "run_to_end", lambda stream, *_, **__: streams.append(stream))
+    monkeypatch.setattr(jobs, "read_table", lambda *_: spark.createDataFrame([], specs.PLAY_LOG_SCHEMA).selectExpr("*", "src_file AS first_file", "1L AS copies"))
+    jobs.stream_event_dedup(spark, sf001)
+    [(columns, dealt)] = _moved(streams[0])
+    assert "userAgent#" in columns and dealt.startswith("hashpartitioning(sessionId")
