listener_erasure: look up each row once, by its ids or its session

Symptom: listener_erasure sent whole log rows through shuffles to find the few that belong to erased listeners.
Evidence: over 0.01 GB of input it wrote 44 MB of shuffle data, broadcast 8 MB, read 1,794,924 rows and took 2366 CPU seconds a GB (one run); each table was joined twice, by ids and by session.
Fix: the ids and sessions to remove are found from these two columns alone and written down. Rows are then filtered in place if Spark's broadcast limit allows the size of that list, else by one join dealt over tasks.
Effect: at 1 GB of input CPU 1213 -> 915 s, shuffle 7.50 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.42 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 705 -> 113 MB; at 6 GB of input CPU 6370 -> 4306 s, shuffle 45.09 -> 0.40 GB, spill 0.32 -> 0.00 GB, read 10.06 -> 8.52 GB, longest task 51 -> 50 s, peak JVM execution memory of a task 946 -> 236 MB; with hot keys, at 1 GB of input CPU 1270 -> 948 s, shuffle 7.97 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.41 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 805 -> 113 MB.

@@ -15,6 +15,12 @@ def copy_number(copies: int) -> Column:
     return F.pmod(run, F.lit(copies)).cast("int")
 
 
+def is_broadcast(stored: DataFrame) -> bool:
+    """Whether Spark joins by sending all of this table, read from files, to each executor, as its size is within the session's limit."""
+    limit = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def spread_join(large: DataFrame, small: DataFrame, on: list[str], how: str = "inner", copies: int = COPIES) -> DataFrame:
     """Equi-join in which ``small`` has at most one row a key, while ``large`` may have most of its rows in one.
 

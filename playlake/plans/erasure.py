@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.parsing import DIGITS
-from playlake.operators.spread import spread_join
+from playlake.operators.spread import is_broadcast, spread_join
 from playlake.session import scratch_dir
 from playlake.sinks import releases
 from playlake.sources import tables
@@ -58,16 +58,25 @@ TABLES = ("play_log", "log_lines", "event_csv_rows", "known_users")
 def without_listeners(rows: DataFrame, erased: DataFrame) -> DataFrame:
     """Rows (with ``_ids`` and ``_session``) that neither have an erased ``user_id`` nor belong to one by their session.
 
-    A row without any id, such as one from before the login, goes if its session has a row with an erased id. Very
-    active listeners and the many rows without id are dealt over several tasks.
+    A row without any id, such as one from before the login, goes if its session has a row with an erased id. So each
+    row has one key to look up: its ids, or else its session. The keys to remove are written down first: the erased
+    listeners and the sessions in which they also have rows without id. If these are few, they are sent to the rows. If
+    not, both are dealt over tasks, the rows of very active listeners over several.
     """
     held = rows.withColumn("_ids", F.coalesce(F.array_join(F.array_sort(F.array_distinct("_ids")), " "), F.lit("")))
-    gone = held.select("_ids").distinct().withColumn("user_id", F.explode(F.split("_ids", " "))).join(erased, "user_id")
-    marked = spread_join(held, gone.select("_ids").distinct().withColumn("_gone", F.lit(True)), ["_ids"], "left")
-    sessions = marked.where("_gone").select("_session").where("_session IS NOT NULL").distinct().withColumn("_gone_too", F.lit(True))
-    marked = marked.withColumn("_session", F.when(F.col("_ids") == "", F.col("_session")))
-    return spread_join(marked, sessions, ["_session"], "left").where("_gone IS NULL AND _gone_too IS NULL").drop(
-        "_ids", "_session", "_gone", "_gone_too")
+    by_session, without_id = F.concat(F.lit("session "), "_session"), F.col("_ids") == ""
+    seen = held.select("_ids", "_session").distinct().withColumn("user_id", F.explode(F.split("_ids", " "))).join(
+        erased.withColumn("_erased", F.lit(True)), "user_id", "left")
+    looked_up = F.array(F.struct(F.col("_ids").alias("_key"), F.lit(True).alias("_used")),
+                        F.struct(by_session.alias("_key"), without_id.alias("_used")))
+    keys = seen.select("_erased", F.inline(looked_up)).groupBy("_key").agg(F.bool_or("_erased").alias("_gone"), F.bool_or("_used").alias("_used")).where(
+        "_key IS NOT NULL AND _gone AND _used").select("_key")
+    folder = scratch_dir(rows.sparkSession, "erased_keys")
+    keys.write.parquet(folder)
+    keys = rows.sparkSession.read.parquet(folder)
+    keyed = held.withColumn("_key", F.when(without_id, by_session).otherwise(F.col("_ids")))
+    kept = keyed.join(keys, "_key", "left_anti") if is_broadcast(keys) else spread_join(keyed, keys, ["_key"], "left_anti")
+    return kept.drop("_ids", "_session", "_key")
 
 
 def listener_erasure(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 
 from playlake.plans import erasure
 from playlake.sinks import releases
+from tests.test_shuffles import _moved
 
 
 def ids_and_session(table, row):
@@ -99,3 +100,19 @@ def test_stops_between_tables_change_nothing_until_all_are_written(spark, source
             pq.write_table(pa.Table.from_pylist(calmer, pq.read_schema(f"{source}/play_log.parquet")), f"{source}/play_log.parquet")
     erasure.listener_erasure(spark, source, out)
     assert {t: releases.read_released(spark, out, t).count() for t in erasure.TABLES} == {t: len(kept) for t, kept in expected.items()}
+
+
+@pytest.mark.parametrize(("limit", "moves"), [("10m", 0), ("-1", 1)])
+def test_rows_move_once_at_most(spark, scratch, limit, moves):
+    ids = [["7"], ["7", "8"], ["8"], [], [], [], None, ["8", None]]
+    sessions = ["1", "2", "1", "1", "2", "3", None, None]
+    rows = spark.createDataFrame([(i, s, n) for n, (i, s) in enumerate(zip(ids, sessions, strict=True))], "_ids array<string>, _session string, n int")
+    spark.createDataFrame([("7",), ("9",)], "user_id string").write.parquet(f"{scratch}/erased")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    try:
+        kept = erasure.without_listeners(rows, spark.read.parquet(f"{scratch}/erased"))
+        assert sum(" n#" in f" {columns}" for columns, _ in _moved(kept)) == moves
+        assert sorted(r.n for r in kept.collect()) == [2, 5, 6, 7]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
