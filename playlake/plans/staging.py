@@ -241,17 +241,20 @@ def _conform(df: DataFrame, source: str, user_id) -> DataFrame:
 
 
 def conformed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One event table from the typed log, the raw JSON lines and the raw CSV rows, with a source tag."""
-    key = ["sessionId", "itemInSession"]
+    """One event table from the typed log, the raw JSON lines and the raw CSV rows, with a source tag.
+
+    Only the table's own columns are typed and gathered by event. Rows of one file and number are copies, so no other
+    column is needed to choose between them.
+    """
+    key, values = ["sessionId", "itemInSession"], ["artist", "length", "level", "page", "song", "ts"]
     keyed = F.col("sessionId").isNotNull() & F.col("itemInSession").isNotNull()
 
-    log = dedup.distinct_events(tables.play_log(spark, tables_dir).where(keyed),
-                                ["artist", "length", "level", "page", "song", "ts", "userId"])
+    log = dedup.distinct_events(tables.play_log(spark, tables_dir).where(keyed), [*values, "userId"])
     staged, _ = staging.stage_log_lines(tables.log_lines(spark, tables_dir))
-    lines = merge.first_per_key(staged.where(keyed), key, ["src_file", "line_no"])
+    lines = merge.first_per_key(staged.where(keyed), key, ["src_file", "line_no"], [*key, *values, "userId"])
     csv_raw = tables.event_csv_rows(spark, tables_dir).withColumn("_user", digits_int("userId"))
     typed = staging.cast_csv_events(csv_raw, carry=["_user"])
-    last_csv = merge.last_per_key(typed.where(keyed), key, ["src_file", "row_no"])
+    last_csv = merge.last_per_key(typed.where(keyed), key, ["src_file", "row_no"], [*key, *values, "_user"])
 
     return (
         _conform(log, "play_log", digits_int("userId"))

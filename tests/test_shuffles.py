@@ -2,12 +2,14 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from playlake import specs
 from playlake.operators import joins
 from playlake.operators.dedup import distinct_rows, with_copies
 from playlake.operators.near_text import near_pairs
 from playlake.operators.spread import RUN_ROWS, copy_number
-from playlake.plans import facts, quality, sketches
+from playlake.plans import facts, quality, sketches, staging
 from playlake.sources import tables
 from playlake.streaming import jobs
 
@@ -75,3 +77,19 @@ def test_streamed_events_are_dealt_before_they_are_gathered(spark, sf001, monkey
     jobs.stream_event_dedup(spark, sf001)
     [(columns, dealt)] = _moved(streams[0])
     assert "userAgent#" in columns and dealt.startswith("hashpartitioning(sessionId")
+
+
+def test_conformed_events_gather_only_their_own_columns(spark, scratch):
+    csv = [("a", 1, "1", "0", "7", "Old"), ("a", 2, "1", "0", "", None), ("a", 2, "1", "0", "", None), ("b", 1, None, "0", "7", "No key")]
+    spark.createDataFrame(csv, "src_file string, row_no int, sessionId string, itemInSession string, userId string, song string").select(
+        "*", *[F.lit(None).cast("string").alias(c) for c in specs.CSV_EVENT_FIELDS if c not in ("sessionId", "itemInSession", "userId", "song")]
+    ).write.parquet(f"{scratch}/event_csv_rows.parquet")
+    lines = [("b", 1, '{"sessionId":1,"itemInSession":0,"song":"Later"}'), ("a", 2, '{"sessionId":1,"itemInSession":0,"userId":"07"}'),
+             ("a", 2, '{"sessionId":1,"itemInSession":0,"userId":"07"}'), ("a", 1, '{"sessionId":null,"itemInSession":0}'), ("a", 3, "cut {")]
+    spark.createDataFrame(lines, "src_file string, line_no int, value string").write.parquet(f"{scratch}/log_lines.parquet")
+    spark.createDataFrame([], specs.PLAY_LOG_SCHEMA).write.parquet(f"{scratch}/play_log.parquet")
+    events = staging.conformed_events(spark, scratch)
+    plan = _plan(events)
+    assert "song" in plan and not re.search("userAgent|firstName|location", plan)
+    assert sorted((r.source, r.session_id, r.item_in_session, r.user_id, r.song) for r in events.collect()) == [
+        ("event_csv_rows", 1, 0, None, None), ("log_lines", 1, 0, 7, None)]
